@@ -42,18 +42,28 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+def duck_over(folder: str):
+    """A DuckDB connection with every table of ``folder`` as a view."""
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for f in os.listdir(sf001):
+    for f in os.listdir(folder):
         if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(sf001, f)}')")
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf001):
+    return duck_over(sf001)
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
 def _norm(v):
     if isinstance(v, datetime):
         if v.tzinfo is not None:

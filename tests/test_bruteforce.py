@@ -188,3 +188,82 @@ def test_auc_matches_pairwise_count(spark, sf0001):
     pp = sum(1 for p, _ in pairs if p > 0.5)
     assert got["precision"] == pytest.approx(round(tp / pp, 3), abs=1e-9)
     assert got["recall"] == pytest.approx(round(tp / len(pos), 3), abs=1e-9)
+
+
+def _first_per_key(records):
+    """records: (order, key, row); keep the row with the smallest order per key."""
+    best = {}
+    for order, key, row in records:
+        if key not in best or order < best[key][0]:
+            best[key] = (order, row)
+    return [row for _, row in best.values()]
+
+
+def test_ingest_load_curves_first_wins(spark, duck, sf001):
+    recs = []
+    for pid, at, body in duck.execute("SELECT payload_id, requested_at, body FROM load_payloads").fetchall():
+        doc = _parse(body)
+        if not isinstance(doc, dict) or not isinstance(doc.get("consumption"), list):
+            continue
+        for ei, entry in enumerate(doc["consumption"]):
+            if not isinstance(entry, dict) or not isinstance(entry.get("values"), list):
+                continue
+            for vi, rec in enumerate(entry["values"]):
+                ts = _iso_utc(rec.get("start_date")) if isinstance(rec, dict) else None
+                if ts is None:
+                    continue
+                row = (ts, "FR", "France", "europe", "demand_mw", _num(rec.get("value")), "MW", "rte", "ok")
+                recs.append(((at, pid, ei, vi), ts, row))
+    rows_equal(spark_rows(ingest.ingest_load_curves(spark, sf001)), _first_per_key(recs))
+
+
+def test_ingest_world_indicators_first_wins(spark, duck, sf001):
+    codes = {"EG.USE.ELEC.KH.PC": ("per_capita_kwh", "kWh"), "EG.ELC.ACCS.ZS": ("access_pct", "pct"),
+             "EG.ELC.RNEW.ZS": ("renewables_pct", "pct")}
+    recs = []
+    for pid, ind_code, at, body in duck.execute(
+            "SELECT payload_id, indicator, requested_at, body FROM indicator_payloads").fetchall():
+        doc = _parse(body)
+        if ind_code not in codes or not isinstance(doc, list) or len(doc) < 2 or not isinstance(doc[1], list):
+            continue
+        metric, unit = codes[ind_code]
+        for ri, rec in enumerate(doc[1]):
+            if not isinstance(rec, dict):
+                continue
+            d, v, cc = rec.get("date"), _num(rec.get("value")), rec.get("countryiso3code")
+            if v is None or cc is None or not isinstance(d, str) or not re.fullmatch(r"\d{4}", d) \
+                    or not 2000 <= int(d) <= 2023:
+                continue
+            ts = datetime(int(d), 1, 1)
+            country = rec.get("country") if isinstance(rec.get("country"), dict) else {}
+            row = (ts, cc, country.get("value"), "africa", metric, v, unit, "worldbank", "ok")
+            recs.append(((at, pid, ri), (ts, cc, metric), row))
+    rows_equal(spark_rows(ingest.ingest_world_indicators(spark, sf001)), _first_per_key(recs))
+
+
+def test_ingest_commodity_feeds_first_wins(spark, duck, sf001):
+    expected_bundle = {}
+    for r in spark_rows(ingest.commodity_bundle(spark, sf001)):
+        expected_bundle.setdefault(r[0], []).append(r)
+    recs = []
+    meta = {pid: at for pid, at in duck.execute("SELECT payload_id, requested_at FROM commodity_payloads").fetchall()}
+    for pid, route, body in duck.execute("SELECT payload_id, route, body FROM commodity_payloads").fetchall():
+        doc = _parse(body)
+        data = doc.get("response", {}).get("data") if isinstance(doc, dict) and isinstance(doc.get("response"), dict) else None
+        if not isinstance(data, list):
+            continue
+        kept = 0
+        for ri, rec in enumerate(data):
+            ts, v = _period(rec.get("period")), _num(rec.get("value"))
+            if ts is None or v is None:
+                continue
+            if route == "natural-gas/pri/fut/data" and rec.get("series") not in (None, "RNGC1"):
+                continue
+            if route == "international/data" and str(rec.get("productId")) not in ("None", "53"):
+                continue
+            if route not in ("petroleum/pri/spt/data", "natural-gas/pri/fut/data", "international/data"):
+                continue
+            row = expected_bundle[pid][kept]
+            kept += 1
+            recs.append(((meta[pid], pid, ri), (row[1], row[2], row[5]), row[1:]))
+    rows_equal(spark_rows(ingest.ingest_commodity_feeds(spark, sf001)), _first_per_key(recs))

@@ -6,7 +6,7 @@ import pytest
 
 from gridlens.plans import observation_reports as rep
 from gridlens.plans import observation_sql as sql
-from tests.conftest import rows_equal, spark_rows
+from tests.conftest import duck_over, rows_equal, spark_rows
 
 CASES = [
     ("store_stats", sql.STORE_STATS_SQL, False),
@@ -40,3 +40,12 @@ def test_matches_reference_sql(spark, duck, sf001, name, query, ordered):
     expected = duck.execute(query).fetchall()
     tol = 1e-6 if name in ("demand_volatility", "series_correlation") else 1e-9
     rows_equal(spark_rows(ours), expected, ordered=ordered, rel=tol, abs_tol=tol)
+
+
+@pytest.mark.parametrize("name,query,ordered", CASES, ids=[c[0] for c in CASES])
+def test_odd_rows_match_reference_sql(spark, odd_dir, name, query, ordered):
+    """The copy with nulls, repeated rows and repeated keys."""
+    ours = getattr(rep, name)(spark, odd_dir)
+    expected = duck_over(odd_dir).execute(query).fetchall()
+    tol = 1e-6 if name in ("demand_volatility", "series_correlation") else 1e-9
+    rows_equal(spark_rows(ours), expected, ordered=ordered, rel=tol, abs_tol=tol)
