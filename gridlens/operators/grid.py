@@ -33,8 +33,14 @@ TRAINING_SET_COLUMNS = [
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """One row per (grid_id, date). Repeated rows are identical copies, so
-    keeping any one is exact; the partial aggregate drops copies map-side."""
-    return readings.dropDuplicates(["grid_id", "date"])
+    keeping any one is exact.
+
+    The rows are hash-partitioned by grid first: that one shuffle serves
+    both the de-duplication (grouping by grid and date is satisfied by a
+    partitioning on grid alone) and every per-grid window after it, which
+    would otherwise shuffle a second time.
+    """
+    return readings.repartition("grid_id").dropDuplicates(["grid_id", "date"])
 
 
 def _by_grid() -> Window:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.scalar import nan_to_null
@@ -51,16 +51,16 @@ def quarantine_observations(df: DataFrame) -> DataFrame:
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, for every key, the row that is smallest in ``order``.
 
-    Grouping treats nulls in the key as equal. The winner is picked with a
-    partial aggregate, so each map task already collapses its repeats before
-    the shuffle: a key replayed millions of times costs one row per task on
-    the wire, not millions in one reducer.
+    Window partitions treat nulls in the key as equal. The ``row_number = 1``
+    filter plans as a window group limit in two steps: each map task first
+    keeps its own earliest row per key, and only those cross the shuffle, so
+    a key replayed millions of times costs one row per task on the wire, not
+    millions in one reducer. Columns the caller does not use are pruned
+    below the window, and filters on key columns pass through it to the
+    scan.
     """
-    rest = [c for c in df.columns if c not in key]
-    packed = F.struct(*[F.col(c) for c in rest]).alias("_row")
-    winner = F.min_by(packed, F.struct(*[F.col(c) for c in order]))
-    out = df.groupBy(*key).agg(winner.alias("_row"))
-    return out.select(*[F.col(c) for c in key], "_row.*").select(*df.columns)
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    return df.withColumn("_first", F.row_number().over(w)).filter(F.col("_first") == 1).drop("_first")
 
 
 def stored_observations(conformed: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
