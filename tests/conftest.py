@@ -24,9 +24,8 @@ def spark():
 
     session = build_session("gridlens-tests", master="local[8]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
         work = tempfile.mkdtemp(prefix="gridlens-tests-")
-        session.conf.set("spark.checkpoint.dir", work)
         session.sparkContext.setCheckpointDir(work)
     yield session
     session.stop()
