@@ -18,7 +18,7 @@ from gridlens.functions.scalar import round_half_even
 
 
 def stratified_split(df: DataFrame, label: str, id_cols: Sequence[str], test_fraction: float = 0.2,
-                     seed: int = 42, buckets: int = 1024) -> DataFrame:
+                     seed: int = 42, buckets: int = 65536) -> DataFrame:
     """Add ``split`` ('train' or 'test'), reproducibly and by class.
 
     The test set has ``ceil(test_fraction * n)`` rows. Per class the test
@@ -28,13 +28,17 @@ def stratified_split(df: DataFrame, label: str, id_cols: Sequence[str], test_fra
     their identifiers and the first ones go to test; the order does not
     depend on partitioning.
 
-    To avoid one window per class (a class may hold most rows), rows are
-    spread over ``buckets`` hash buckets; the test count is resolved with a
-    prefix sum over the (class x bucket) count table, and only rows are
-    ranked inside their own bucket.
+    No class is ever ranked as a whole: rows fall into ``buckets`` hash
+    buckets (in hash order), and a prefix sum over the (class x bucket)
+    count table, at most ``classes x buckets`` rows and broadcast, tells for
+    each bucket whether it lies wholly inside the class's test quota, wholly
+    outside it, or straddles it. Only the single straddling bucket of each
+    class is ranked row by row.
     """
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in id_cols])
-    staged = df.withColumns({"_h": h, "_b": F.pmod(h, F.lit(buckets)).cast("int")})
+    # Bucket by the high bits of the hash, so bucket order is hash order.
+    bucket = F.floor((h.cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64 / buckets)).cast("int")
+    staged = df.withColumns({"_h": h, "_b": F.least(bucket, F.lit(buckets - 1))})
     counts = staged.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
     # Targets per class by largest remainder, on a table of one row per class.
     per_class = counts.groupBy(label).agg(F.sum("_cnt").alias("_n"))
@@ -45,15 +49,21 @@ def stratified_split(df: DataFrame, label: str, id_cols: Sequence[str], test_fra
     short = F.ceil(total - F.lit(1e-9)).cast("long") - F.sum("_floor").over(Window.partitionBy())
     rank = F.row_number().over(Window.orderBy(F.col("_frac").desc(), F.col(label)))
     targets = per_class.withColumn("_target", F.col("_floor") + F.when(rank <= short, 1).otherwise(0))
-    # Rows of each class before each bucket; the table has classes x buckets rows.
+    # Rows of each class before each bucket.
     before = F.sum("_cnt").over(Window.partitionBy(label).orderBy("_b")
                                 .rowsBetween(Window.unboundedPreceding, -1))
     offsets = (counts.withColumn("_before", F.coalesce(before, F.lit(0)))
-               .join(targets.select(label, "_target"), label))
-    ranked = staged.join(F.broadcast(offsets.select(label, "_b", "_before", "_target")), [label, "_b"])
+               .join(targets.select(label, "_target"), label)
+               .withColumn("_whole", F.when(F.col("_before") + F.col("_cnt") <= F.col("_target"), "test")
+                           .when(F.col("_before") >= F.col("_target"), "train")))
+    tagged = staged.join(F.broadcast(offsets.select(label, "_b", "_before", "_target", "_whole")), [label, "_b"])
+    settled = tagged.filter(F.col("_whole").isNotNull()).withColumn("split", F.col("_whole"))
     pos = F.row_number().over(Window.partitionBy(label, "_b").orderBy("_h", *id_cols))
-    out = ranked.withColumn("split", F.when(F.col("_before") + pos <= F.col("_target"), "test").otherwise("train"))
-    return out.drop("_h", "_b", "_before", "_target")
+    straddling = (tagged.filter(F.col("_whole").isNull())
+                  .withColumn("split", F.when(F.col("_before") + pos <= F.col("_target"), "test")
+                              .otherwise("train")))
+    out = settled.unionByName(straddling)
+    return out.drop("_h", "_b", "_before", "_target", "_whole")
 
 
 def attach_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
