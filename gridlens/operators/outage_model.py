@@ -9,8 +9,10 @@ trained on and are scored null.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -58,11 +60,28 @@ def outage_pipeline(features: Sequence[str] = FEATURE_COLUMNS, label: str = "out
 
 
 def train_outage_model(train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, label: str = "outage_24h",
-                       **params) -> PipelineModel:
-    """Fit on complete labelled rows."""
+                       rows_per_partition: int = 1_000_000, **params) -> PipelineModel:
+    """Fit on complete labelled rows.
+
+    The learner makes one pass over the data per tree level, so its cost is
+    tasks x levels x trees. The training rows are therefore laid out once
+    in as many partitions as the cluster has cores (more only when a
+    partition would exceed ``rows_per_partition`` rows) and kept for the
+    fit: every core works on every pass and no pass pays for a crowd of
+    near-empty tasks.
+    """
     rows = (train.filter(complete(features) & F.col(label).isNotNull())
-            .withColumn("_label", F.col(label).cast("double")))
-    return outage_pipeline(features, label, **params).fit(rows)
+            .select(*features, F.col(label).cast("double").alias("_label"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    n = rows.count()
+    parts = max(train.sparkSession.sparkContext.defaultParallelism, math.ceil(n / rows_per_partition))
+    laid_out = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    laid_out.count()
+    rows.unpersist()
+    try:
+        return outage_pipeline(features, label, **params).fit(laid_out)
+    finally:
+        laid_out.unpersist()
 
 
 def predict_probability(model: PipelineModel, df: DataFrame,
