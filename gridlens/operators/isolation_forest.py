@@ -30,7 +30,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,8 +147,6 @@ def sample_per_tree(rows: DataFrame, id_cols: Sequence[str], features: Sequence[
     trees = F.expr(f"filter(sequence(0, {n_trees - 1}), t -> pmod(xxhash64({seed}, t, {ids}), {modulus}) < {cut})")
     cand = rows.select(*features, *id_cols, F.explode(trees).alias("tree"))
     cand = cand.withColumn("_h", F.expr(f"xxhash64({seed + 1}, tree, {ids})"))
-    from pyspark.sql import Window
-
     rank = F.row_number().over(Window.partitionBy("tree").orderBy("_h", *id_cols))
     return cand.withColumn("_r", rank).filter(F.col("_r") <= psi).drop("_r", "_h")
 
@@ -245,7 +243,11 @@ def detect_anomalies(forest: IsolationForest, df: DataFrame, keep_cols: Sequence
 
 def anomaly_summary(forest: IsolationForest, df: DataFrame, keep_cols: Sequence[str]) -> DataFrame:
     """Count and share of anomalous rows among scored (complete) rows."""
-    scored = score_rows(forest, df, keep_cols)
+    return summarize_scores(score_rows(forest, df, keep_cols))
+
+
+def summarize_scores(scored: DataFrame) -> DataFrame:
+    """Count and share of anomalies among rows with an ``anomaly_score``."""
     return scored.agg(
         F.count("anomaly_score").alias("scored_rows"),
         F.sum((F.col("anomaly_score") < 0).cast("long")).alias("anomalies"),

@@ -243,10 +243,13 @@ def detect_grid_anomalies_job(spark: SparkSession, base_dir: str, out_dir: str |
     ts = spark.read.parquet(build_grid_training_set_job(spark, base_dir, f"{out_dir}/features"))
     forest, _ = iforest.fit_isolation_forest(ts, KEY)
     forest.save(f"{out_dir}/forest")
-    found = iforest.detect_anomalies(forest, ts, KEY)
-    (found.select(*KEY, *iforest.GRID_ANOMALY_FEATURES, "anomaly_score", "is_anomaly")
+    # Score every row once; flagged rows and the summary both read the result.
+    iforest.score_rows(forest, ts, KEY).write.mode("overwrite").parquet(f"{out_dir}/scores")
+    scores = spark.read.parquet(f"{out_dir}/scores")
+    (scores.filter(F.col("anomaly_score") < 0).withColumn("is_anomaly", F.lit(True))
+     .select(*KEY, *iforest.GRID_ANOMALY_FEATURES, "anomaly_score", "is_anomaly")
      .write.mode("overwrite").parquet(f"{out_dir}/anomalies"))
-    write_report(iforest.anomaly_summary(forest, ts, KEY), f"{out_dir}/summary")
+    write_report(iforest.summarize_scores(scores), f"{out_dir}/summary")
     return out_dir
 
 
