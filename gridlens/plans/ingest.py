@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,12 +102,22 @@ def parquet_file_order(df: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- append step
 
 def _append(spark: SparkSession, rows: DataFrame, store_path: str, report_dir: str) -> JobResult:
-    """Conform, quarantine, append first-wins by arrival, and report."""
-    quarantine = quarantine_observations(rows)
-    write_report(quarantine.drop("arrival"), f"{report_dir}/quarantine")
-    store = ObservationStore(spark, store_path, STORE_COLUMNS)
-    result = store.append(conform_observations(rows), ["arrival"], batch_col="batch")
-    write_report(result.per_batch, f"{report_dir}/append_counts")
+    """Conform, quarantine, append first-wins by arrival, and report.
+
+    The landing rows are read three times (quarantine, de-duplication,
+    attempted counts); they are kept (memory, spilling to disk) for the
+    length of the append so that response bodies are parsed once. Lineage
+    is kept, so a lost executor's share is recomputed from the sources.
+    """
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantine = quarantine_observations(rows)
+        write_report(quarantine.drop("arrival"), f"{report_dir}/quarantine")
+        store = ObservationStore(spark, store_path, STORE_COLUMNS)
+        result = store.append(conform_observations(rows), ["arrival"], batch_col="batch")
+        write_report(result.per_batch, f"{report_dir}/append_counts")
+    finally:
+        rows.unpersist()
     return JobResult(store_path, report_dir, {"attempted": result.attempted, "inserted": result.inserted})
 
 
