@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from gridlens.operators.observations import KEY, first_per_key
+from gridlens.operators.observations import KEY, REQUIRED, first_per_key
 from gridlens.session import checkpoint_root
 
 
@@ -75,6 +75,25 @@ class ObservationStore:
         except AnalysisException:
             return None
 
+    def _keys_in_reach(self, rows: DataFrame, stored: DataFrame, max_metrics: int = 1000) -> DataFrame:
+        """Stored keys that incoming ``rows`` could collide with.
+
+        Only the incoming time span can match, and only the incoming metrics
+        (when there are at most ``max_metrics`` of them): the first filter
+        prunes row groups of the time-clustered files, the second whole
+        metric partitions. An append of one day's batches then reads the
+        keys of that day, not of the whole store.
+        """
+        span = rows.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"),
+                        F.approx_count_distinct("metric").alias("n")).first()
+        if span["lo"] is None:
+            return stored.limit(0)
+        stored = stored.filter(F.col("timestamp").between(F.lit(span["lo"]), F.lit(span["hi"])))
+        if span["n"] <= max_metrics:
+            metrics = [r[0] for r in rows.select("metric").distinct().collect()]
+            stored = stored.filter(F.col("metric").isin(metrics))
+        return stored
+
     def append(self, rows: DataFrame, order: Sequence[str], batch_col: str | None = None,
                key: Sequence[str] = KEY) -> AppendResult:
         """Append ``rows`` first-wins in ``order``; report what was inserted.
@@ -86,7 +105,10 @@ class ObservationStore:
         candidates = first_per_key(rows, key, order)
         stored = self.keys()
         if stored is not None:
-            cond = [candidates[k].eqNullSafe(stored[k]) for k in key]
+            stored = self._keys_in_reach(rows, stored)
+            # Required key columns are never null; the others match null-safely.
+            cond = [candidates[k] == stored[k] if k in REQUIRED else candidates[k].eqNullSafe(stored[k])
+                    for k in key]
             candidates = candidates.join(stored, cond, "left_anti")
         new = candidates.checkpoint(eager=True)
         (new.select(*self.columns)

@@ -25,6 +25,7 @@ from collections.abc import Iterator
 from datetime import timedelta
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,8 +74,12 @@ def start_observation_feed(spark: SparkSession, landing_dir: str, store_path: st
     store = ObservationStore(spark, store_path, [f.name for f in ENERGY_OBSERVATIONS.fields])
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        quarantine_observations(batch).write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch}")
-        store.append(conform_observations(batch), ARRIVAL)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            quarantine_observations(batch).write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch}")
+            store.append(conform_observations(batch), ARRIVAL)
+        finally:
+            batch.unpersist()
 
     return _start(stream, checkpoint, per_batch, available_now)
 
@@ -109,8 +114,14 @@ def start_load_curve_ingest(spark: SparkSession, landing_dir: str, store_path: s
     store = ObservationStore(spark, store_path, STORE_COLUMNS)
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        pl.load_payload_health(batch).write.mode("overwrite").parquet(f"{report_path}/epoch={epoch}")
-        store.append(conform_observations(load_curve_rows(batch)), ["arrival"])
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            pl.load_payload_health(batch).write.mode("overwrite").parquet(f"{report_path}/epoch={epoch}")
+            rows = conform_observations(load_curve_rows(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+            store.append(rows, ["arrival"])
+            rows.unpersist()
+        finally:
+            batch.unpersist()
 
     return _start(stream, checkpoint, per_batch, available_now)
 
