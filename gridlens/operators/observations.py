@@ -120,7 +120,7 @@ def revised_value_conflicts(conformed: DataFrame, order: Sequence[str] = ARRIVAL
             .withColumn("n_values", F.col("n_values").cast("bigint")))
 
 
-def approx_store_stats(conformed: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_store_stats(conformed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact conformed row count plus HyperLogLog estimates of distinct keys,
     countries and (country, metric, source) series, in one pass and without
     a shuffle of the rows. Keys are hashed null-safely (a null hashes as

@@ -49,3 +49,20 @@ def test_odd_rows_match_reference_sql(spark, odd_dir, name, query, ordered):
     expected = duck_over(odd_dir).execute(query).fetchall()
     tol = 1e-6 if name in ("demand_volatility", "series_correlation") else 1e-9
     rows_equal(spark_rows(ours), expected, ordered=ordered, rel=tol, abs_tol=tol)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_store_stats_within_five_percent(spark, folder):
+    import os
+
+    from tests.conftest import data_root
+
+    base = os.path.join(data_root(), folder)
+    approx = rep.approx_store_stats(spark, base).first()
+    stored = rep.stored(spark, base)
+    exact = {"approx_keys": stored.count(),
+             "approx_countries": stored.select("country_code").distinct().count(),
+             "approx_series": stored.select("country_code", "metric", "source").distinct().count()}
+    assert approx["total_rows"] == rep.conformed(spark, base).count()
+    for name, value in exact.items():
+        assert abs(approx[name] - value) <= 0.05 * value, name
