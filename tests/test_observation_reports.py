@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from gridlens.plans import observation_reports as rep
 from gridlens.plans import observation_sql as sql
-from tests.conftest import duck_over, rows_equal, spark_rows
+from tests.conftest import data_root, duck_over, rows_equal, spark_rows
 
 CASES = [
     ("store_stats", sql.STORE_STATS_SQL, False),
@@ -53,10 +55,6 @@ def test_odd_rows_match_reference_sql(spark, odd_dir, name, query, ordered):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_approx_store_stats_within_five_percent(spark, folder):
-    import os
-
-    from tests.conftest import data_root
-
     base = os.path.join(data_root(), folder)
     approx = rep.approx_store_stats(spark, base).first()
     stored = rep.stored(spark, base)
