@@ -197,3 +197,16 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     landed = rep.landed(spark, sf0001).repartition(7, F.rand(3))
     alt = ind.access_gap(obs.stored_observations(obs.conform_observations(landed))).collect()
     assert base == alt
+
+
+def test_backfill_twice_inserts_nothing_the_second_time(spark, sf0001):
+    from gridlens.plans import ingest
+
+    res = ingest.ingest_world_indicators_job(spark, sf0001)
+    first = ingest.backfill_estimated_generation_job(spark, res.store_path, res.report_dir)
+    second = ingest.backfill_estimated_generation_job(spark, res.store_path, res.report_dir + "-again")
+    assert (first.counts["attempted"], first.counts["inserted"]) == (72, 72)
+    assert second.counts["inserted"] == 0
+    stored = ObservationStore(spark, res.store_path, ingest.STORE_COLUMNS).read()
+    est = stored.filter((F.col("source") == "nerc_estimated") & (F.col("country_code") == "NGA"))
+    assert est.count() == 72 and est.select("timestamp").distinct().count() == 72
