@@ -13,10 +13,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import language_id, packing, piece_bpe, pseudonyms, quality, simhash, substrings
+from gridlens.llm import language_id, packing, piece_bpe, pseudonyms, quality, simhash, substrings, suffixes, vectors, warc
+from gridlens.llm.storage import bound_batches, new_work_dir
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
@@ -74,3 +76,27 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 35-word passages that occur elsewhere too."""
     cut = substrings.remove_repeats(_documents(spark, folder).select("doc_id", "text"))
     return cut.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2("cut.text", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as web archives and read back from them."""
+    bound_batches(spark)
+    path = new_work_dir(spark, "archives")
+    warc.write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path)
+    records = warc.read_archives(spark, path)
+    response = F.col("record_type") == "response"
+    return records.select(
+        "page_id", F.when(response, F.length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.when(response, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", "refers_to")
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of all vectors with a cosine of 0.9 or more."""
+    return vectors.near_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 50-byte strings that earlier ones have."""
+    cut = suffixes.remove_repeats(_documents(spark, folder).select("doc_id", "text"))
+    return cut.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))

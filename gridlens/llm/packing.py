@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 
 #: A word that ends in a letter followed by punctuation other than an apostrophe.
@@ -73,6 +74,12 @@ class WordTokenizer:
         return [b"".join([known[w] for w in words]) for words in split]
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One for each Python worker, kept from task to task."""
+    return WordTokenizer(path)
+
+
 def piece_lengths(n: int, longest: int) -> list[int]:
     """``n`` as full-length pieces and falling powers of two."""
     rest = n % longest
@@ -93,7 +100,6 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, longest: int = 4
         raise ValueError("longest must be a power of two")
     end = np.array([end_id], "<u4").tobytes()
     piece = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64())])
-    tokenizers: list[WordTokenizer] = []  # one for each Python worker
 
     def pieces(ids: bytes) -> list[dict]:
         n, start, out = len(ids) // 4, 0, []
@@ -104,11 +110,12 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, longest: int = 4
 
     @F.arrow_udf("array<struct<start:bigint,length:bigint,ids:binary,doc_tokens:bigint>>")
     def cut(texts: pa.Array) -> pa.Array:
-        if not tokenizers:
-            tokenizers.append(WordTokenizer(tokenizer_path))
+        tokenizer = word_tokenizer(tokenizer_path)
         parts = (texts[at:at + 500].to_pylist() for at in range(0, len(texts), 500))
-        return pa.array([pieces(ids + end) for part in parts for ids in tokenizers[0].encode(part)], pa.list_(piece))
+        return pa.array([pieces(ids + end) for part in parts for ids in tokenizer.encode(part)], pa.list_(piece))
 
-    rows = docs.select("doc_id", cut("text").alias("pieces")).select("doc_id", F.explode("pieces").alias("p"))
+    # No document is without pieces. explode() would add a filter that says so
+    # and cut every text twice.
+    rows = docs.select("doc_id", cut("text").alias("pieces")).select("doc_id", F.explode_outer("pieces").alias("p"))
     return rows.select("doc_id", "p.start", "p.length", "p.ids", "p.doc_tokens",
                        F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"))

@@ -14,6 +14,7 @@ sentencepiece library, one call for each Arrow batch.
 from __future__ import annotations
 
 import re
+from functools import cache
 from heapq import heapify, heappop, heappush
 from string import punctuation
 
@@ -26,7 +27,7 @@ SPACE = "\u2581"
 #: Latin letters, as a character class.
 LETTERS = "A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F"
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 
 class PieceEncoder:
@@ -103,6 +104,12 @@ class PieceEncoder:
         return out
 
 
+@cache
+def piece_encoder(path: str) -> PieceEncoder:
+    """One for each Python worker, kept from task to task."""
+    return PieceEncoder(path)
+
+
 def encode_pieces(text: Column, model_path: str) -> Column:
     """struct(ids array<int>, decoded string) of a text column.
 
@@ -110,17 +117,15 @@ def encode_pieces(text: Column, model_path: str) -> Column:
     gives for the whole text; ``decoded`` is the library's decode(ids). A null
     text is treated as empty: only the end id, decoded to an empty text.
     """
-    encoders: list[PieceEncoder] = []  # one for each Python worker
     kind = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 
     @F.arrow_udf("ids array<int>, decoded string")
     def encoded(texts: pa.Array) -> pa.Array:
-        if not encoders:
-            encoders.append(PieceEncoder(model_path))
+        encoder = piece_encoder(model_path)
         ids, decoded = [], []
         for at in range(0, len(texts), 500):
-            part = encoders[0].encode(texts[at:at + 500].to_pylist())
-            decoded += [encoders[0].library.decode(x.tolist()) for x in part]
+            part = encoder.encode(texts[at:at + 500].to_pylist())
+            decoded += [encoder.library.decode(x.tolist()) for x in part]
             ids.append(pa.array(part, pa.list_(pa.int32())))
         whole = pa.concat_arrays(ids) if ids else pa.array([], pa.list_(pa.int32()))
         return pa.StructArray.from_arrays([whole, pa.array(decoded, pa.string())], fields=list(kind))

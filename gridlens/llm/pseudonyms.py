@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from datetime import date
-from functools import lru_cache
+from functools import cache, lru_cache
 from hashlib import blake2b
 from math import prod
 
@@ -168,8 +168,10 @@ KINDS: tuple[tuple[str, str, str, Callable[[str, bytes], str | None]], ...] = (
 )
 
 
+@cache
 def replacer(key: bytes) -> Callable[[str], tuple[str, int]]:
-    """A function from a text to its pseudonymised form and the number of values."""
+    """A function from a text to its pseudonymised form and the number of
+    values; one for each Python worker."""
     patterns = [(kind, hint, re.compile(p, re.ASCII), lru_cache(1 << 16)(f)) for kind, hint, p, f in KINDS]
     digit = re.compile("[0-9]")
 
@@ -204,14 +206,12 @@ def pseudonymise(text: Column, key: str) -> Column:
     values; a text without personal values is returned unchanged.
     """
     secret = blake2b(key.encode()).digest()
-    replace: list[Callable] = []  # one for each Python worker
     kind = pa.struct([("text", pa.string()), ("n_values", pa.int64())])
 
     @F.arrow_udf("text string, n_values bigint")
     def replaced(texts: pa.Array) -> pa.Array:
-        if not replace:
-            replace.append(replacer(secret))
-        found = [(None, 0) if (t := x.as_py()) is None else replace[0](t) for x in texts]
+        replace = replacer(secret)
+        found = [(None, 0) if (t := x.as_py()) is None else replace(t) for x in texts]
         return pa.StructArray.from_arrays(
             [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.int64())],
             fields=list(kind))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.session import new_work_dir
 
@@ -16,3 +16,12 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bound_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send at most ``rows`` texts at once to Python workers, for the rest of
+    the session: texts can be long, and Spark's default of 10,000 would take
+    hundreds of MB in every task. A smaller setting stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting, "10000")) <= rows:
+        spark.conf.set(setting, rows)

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 #: Grams that a task gathers before it passes on their counts.
 GATHERED = 1 << 21
-#: Rows of the sketch: a window's estimate is the smaller of two counters.
-DEPTH = 2
 #: Bits in one bitmap of Spark's bitmap functions.
 BITMAP = 32768
 
@@ -93,8 +91,9 @@ def sketch_bits(docs: DataFrame, text_bytes_per_gram: float, most: int = 30) ->
     return int(min(most, max(18, np.ceil(np.log2(8 * total / text_bytes_per_gram + 1)))))
 
 
-def repeated_windows(docs: DataFrame, grams: Callable[[str], np.ndarray], bits: int) -> Sketch:
-    """Count ``grams`` of every text of ``docs`` in a count-min sketch.
+def repeated_windows(docs: DataFrame, grams: Callable[[str], np.ndarray], bits: int, depth: int = 2) -> Sketch:
+    """Count ``grams`` of every text of ``docs`` in a count-min sketch of
+    ``depth`` rows; a gram's estimate is its smallest counter.
 
     Every task counts its own grams and passes on the counters it touched;
     adding them up merges the sketches. Only one bit per counter, whether it
@@ -107,7 +106,7 @@ def repeated_windows(docs: DataFrame, grams: Callable[[str], np.ndarray], bits:
         def flushed() -> pa.RecordBatch:
             keys = np.concatenate(held)
             held.clear()
-            found = [np.unique(cells(keys, n, bits) + (n << bits) + 1, return_counts=True) for n in range(DEPTH)]
+            found = [np.unique(cells(keys, n, bits) + (n << bits) + 1, return_counts=True) for n in range(depth)]
             cell, times = (np.concatenate(x) for x in zip(*found))
             return pa.RecordBatch.from_arrays([pa.array(cell), pa.array(np.minimum(times, 2).astype(np.int8))], ["cell", "n"])
 
@@ -127,9 +126,9 @@ def repeated_windows(docs: DataFrame, grams: Callable[[str], np.ndarray], bits:
     maps = counts.where("n > 1").groupBy(F.bitmap_bucket_number("cell").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("map"))
     # Spark's bitmap number 1 starts with cell 1.
-    whole = np.zeros((DEPTH << bits) // 8, np.uint8)
+    whole = np.zeros((depth << bits) // 8, np.uint8)
     for r in maps.toLocalIterator():
         at = (r["bucket"] - 1) * (BITMAP // 8)
         whole[at:at + len(r["map"])] = np.frombuffer(r["map"], np.uint8)
     size = (1 << bits) // 8
-    return Sketch([whole[n * size:(n + 1) * size] for n in range(DEPTH)], bits)
+    return Sketch([whole[n * size:(n + 1) * size] for n in range(depth)], bits)
