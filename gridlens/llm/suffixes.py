@@ -32,13 +32,13 @@ from gridlens.llm.storage import written
 from gridlens.llm.substrings import covered
 from gridlens.llm.windows import repeated_windows, sketch_bits, window_keys
 
-GRAM = 16
+GRAM = 24
 #: About every so many grams a suffix of the first sort begins.
-SPACING = 8
+SPACING = 2
 #: Windows in one suffix of the first sort at most.
 LONGEST = 4096
 #: Memory for the suffixes of one sorted run, and the number of settled places.
-RUN_BYTES = 64 << 20
+RUN_BYTES = 24 << 20
 RUN = 200_000
 #: Where a suffix stands: document, hash of its text, first window, windows.
 PLACE = np.dtype([("id", "<i8"), ("mark", "<i8"), ("at", "<i4"), ("n", "<i4")])
@@ -248,7 +248,7 @@ def repeated_places(docs: DataFrame, window: int) -> DataFrame:
         return np.unique(keys_of(raw)[1]) if len(raw) >= window else np.zeros(0, np.uint64)
 
     context = docs.sparkSession.sparkContext
-    bits = sketch_bits(docs, text_bytes_per_gram=18)
+    bits = sketch_bits(docs, text_bytes_per_gram=14)
     shared = context.broadcast(repeated_windows(docs, grams, bits, depth=1))
 
     def pieces(batch: pa.RecordBatch) -> Iterator[tuple[bytes, tuple]]:
