@@ -140,10 +140,10 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     repeat an id or have none are documents of their own, so an exact copy of
     a row counts as a repetition. An input column ``cut`` is replaced.
     """
-    spans = repeated_spans(docs, window).withColumnsRenamed({"id": "_id", "mark": "_mark"})
-    match = [docs["doc_id"].cast("long").eqNullSafe(spans["_id"]), F.xxhash64(docs["text"]) == spans["_mark"]]
+    spans = repeated_spans(docs, window).withColumnsRenamed({"id": "__id", "mark": "__mark", "spans": "__spans"})
+    match = [docs["doc_id"].cast("long").eqNullSafe(spans["__id"]), F.xxhash64(docs["text"]) == spans["__mark"]]
     joined = docs.drop("cut").join(spans, match, "left")
-    return joined.withColumn("cut", _cut(F.col("text"), F.col("spans"), window)).drop("_id", "_mark", "spans")
+    return joined.withColumn("cut", _cut(F.col("text"), F.col("__spans"), window)).drop("__id", "__mark", "__spans")
 
 
 def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:

@@ -315,8 +315,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     replaced.
     """
     places = repeated_places(docs.select("doc_id", "text"), window)
-    spans = places.groupBy("id", "mark").agg(F.collect_list(F.struct("at", "n")).alias("places")).withColumnsRenamed(
-        {"id": "_id", "mark": "_mark"})
-    match = [docs["doc_id"].cast("long") == spans["_id"], F.xxhash64(docs["text"]) == spans["_mark"]]
+    spans = places.groupBy("id", "mark").agg(F.collect_list(F.struct("at", "n")).alias("__places")).withColumnsRenamed(
+        {"id": "__id", "mark": "__mark"})
+    match = [docs["doc_id"].cast("long") == spans["__id"], F.xxhash64(docs["text"]) == spans["__mark"]]
     joined = docs.drop("cut").join(spans, match, "left")
-    return joined.withColumn("cut", _cut(F.col("text"), F.col("places"), window)).drop("_id", "_mark", "places")
+    return joined.withColumn("cut", _cut(F.col("text"), F.col("__places"), window)).drop("__id", "__mark", "__places")
