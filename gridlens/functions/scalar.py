@@ -43,15 +43,6 @@ def utc_month_start(year: str | Column, month: str | Column) -> Column:
     return F.make_timestamp(col_(year), col_(month), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
 
 
-def numeric_or_null(c: str | Column) -> Column:
-    """A JSON number or numeric string as double; anything else null."""
-    return F.expr(f"try_cast({_sql(c)} AS DOUBLE)") if isinstance(c, str) else c.try_cast("double")
-
-
-def _sql(c: str) -> str:
-    return "`" + c.replace("`", "``") + "`"
-
-
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den, null when den is zero or null."""
     return F.try_divide(num, den)

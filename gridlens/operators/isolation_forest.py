@@ -140,11 +140,10 @@ def sample_per_tree(rows: DataFrame, id_cols: Sequence[str], features: Sequence[
     by an array filter over tree ids, so only those (row, tree) pairs are
     materialised; the exact ``psi`` smallest are then kept per tree.
     """
-    modulus = 1_000_000_007
     keep = min(1.0, (3.0 * psi + 64.0) / max(n, 1))
-    cut = int(keep * modulus)
     ids = ", ".join(f"`{c}`" for c in id_cols)
-    trees = F.expr(f"filter(sequence(0, {n_trees - 1}), t -> pmod(xxhash64({seed}, t, {ids}), {modulus}) < {cut})")
+    trees = F.expr(f"filter(sequence(0, {n_trees - 1}), t -> "
+                   f"shiftrightunsigned(xxhash64({seed}, t, {ids}), 11) < {keep * 2.0 ** 53!r}D)")
     cand = rows.select(*features, *id_cols, F.explode(trees).alias("tree"))
     cand = cand.withColumn("_h", F.expr(f"xxhash64({seed + 1}, tree, {ids})"))
     rank = F.row_number().over(Window.partitionBy("tree").orderBy("_h", *id_cols))

@@ -185,7 +185,3 @@ def recent_observations(stored: DataFrame, n: int = 20, country_codes: Sequence[
     (``TakeOrderedAndProject``), never a full sort."""
     sel = select_observations(stored, country_codes, metrics, start, end)
     return sel.orderBy(F.col("timestamp").desc(), *[F.col(c).desc() for c in order]).limit(n)
-
-
-def observation_columns(df: DataFrame) -> DataFrame:
-    return df.select(*OBSERVATION_COLUMNS)

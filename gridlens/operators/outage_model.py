@@ -9,7 +9,6 @@ trained on and are scored null.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -60,24 +59,19 @@ def outage_pipeline(features: Sequence[str] = FEATURE_COLUMNS, label: str = "out
 
 
 def train_outage_model(train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, label: str = "outage_24h",
-                       rows_per_partition: int = 1_000_000, **params) -> PipelineModel:
-    """Fit on complete labelled rows.
-
-    The learner makes one pass over the data per tree level, so its cost is
-    tasks x levels x trees. The training rows are therefore laid out once
-    in as many partitions as the cluster has cores (more only when a
-    partition would exceed ``rows_per_partition`` rows) and kept for the
-    fit: every core works on every pass and no pass pays for a crowd of
-    near-empty tasks.
+                       max_rows: int = 100_000, partitions: int = 8, **params) -> PipelineModel:
+    """Fit on complete labelled rows, on about ``max_rows`` of them if there
+    are more: 200 trees of depth 6 pass over the rows some 1,200 times. The
+    rows are drawn by a seeded hash, which keeps the share of each class.
+
+    The rows are laid out in ``partitions`` parts. The learner draws its samples
+    part by part, so the same number gives the same model on any cluster.
     """
-    rows = (train.filter(complete(features) & F.col(label).isNotNull())
-            .select(*features, F.col(label).cast("double").alias("_label"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    n = rows.count()
-    parts = max(train.sparkSession.sparkContext.defaultParallelism, math.ceil(n / rows_per_partition))
-    laid_out = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    laid_out.count()
-    rows.unpersist()
+    rows = train.filter(complete(features) & F.col(label).isNotNull()).select(*features, F.col(label).cast("double").alias("_label"))
+    share = min(1.0, max_rows / max(1, rows.count()))
+    place = F.xxhash64(*features, "_label")
+    drawn = rows.filter(F.shiftrightunsigned(place, 11) <= share * 2.0 ** 53)
+    laid_out = drawn.repartition(partitions, place).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return outage_pipeline(features, label, **params).fit(laid_out)
     finally:

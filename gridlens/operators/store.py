@@ -21,16 +21,21 @@ with the same store.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from gridlens.operators.observations import KEY, REQUIRED, first_per_key
 from gridlens.session import checkpoint_root
 
+#: Below a store's folder: its schema as JSON, and the name of the partition column.
+SCHEMA = "_schema"
+FOLDER = "metric_folder"
+
 
 @dataclass
 class AppendResult:
@@ -41,7 +46,7 @@ class AppendResult:
     per_batch: DataFrame
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -62,37 +67,31 @@ class ObservationStore:
         self.columns = list(columns)
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.path)
+        return path_exists(self.spark, f"{self.path}/{SCHEMA}")
+
+    def _schema(self) -> T.StructType:
+        text = self.spark.read.text(f"{self.path}/{SCHEMA}").first()[0]
+        return T.StructType.fromJson(json.loads(text))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*self.columns)
+        """All stored rows; the declared schema also reads a store without rows."""
+        return self.spark.read.schema(self._schema()).parquet(self.path).select(*self.columns)
 
     def keys(self) -> DataFrame | None:
-        if not self.exists():
-            return None
-        try:
-            return self.spark.read.parquet(self.path).select(*KEY)
-        except AnalysisException:
-            return None
+        return self.read().select(*KEY) if self.exists() else None
 
-    def _keys_in_reach(self, rows: DataFrame, stored: DataFrame, max_metrics: int = 1000) -> DataFrame:
+    def _keys_in_reach(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         """Stored keys that incoming ``rows`` could collide with.
 
-        Only the incoming time span can match, and only the incoming metrics
-        (when there are at most ``max_metrics`` of them): the first filter
-        prunes row groups of the time-clustered files, the second whole
-        metric partitions. An append of one day's batches then reads the
-        keys of that day, not of the whole store.
+        Only the incoming time span can match, which prunes row groups of the
+        time-clustered files, and only the incoming metrics. An append of one
+        day's batches then reads the keys of that day, not of the whole store.
         """
-        span = rows.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"),
-                        F.approx_count_distinct("metric").alias("n")).first()
+        span = rows.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
         if span["lo"] is None:
             return stored.limit(0)
         stored = stored.filter(F.col("timestamp").between(F.lit(span["lo"]), F.lit(span["hi"])))
-        if span["n"] <= max_metrics:
-            metrics = [r[0] for r in rows.select("metric").distinct().collect()]
-            stored = stored.filter(F.col("metric").isin(metrics))
-        return stored
+        return stored.join(rows.select("metric").distinct(), "metric", "left_semi").select(*KEY)
 
     def append(self, rows: DataFrame, order: Sequence[str], batch_col: str | None = None,
                key: Sequence[str] = KEY) -> AppendResult:
@@ -111,10 +110,14 @@ class ObservationStore:
                     for k in key]
             candidates = candidates.join(stored, cond, "left_anti")
         new = candidates.checkpoint(eager=True)
-        (new.select(*self.columns)
+        if not self.exists():
+            schema = new.select(*self.columns).schema.json()
+            self.spark.createDataFrame([(schema,)], "value string").coalesce(1).write.mode("overwrite").text(f"{self.path}/{SCHEMA}")
+        # The folder name has a prefix: an empty metric would be read as null.
+        (new.select(*self.columns, F.concat(F.lit("m-"), F.col("metric")).alias(FOLDER))
             .repartitionByRange("metric", "country_code", "timestamp")
             .sortWithinPartitions("metric", "country_code", "timestamp")
-            .write.mode("append").partitionBy("metric").parquet(self.path))
+            .write.mode("append").partitionBy(FOLDER).parquet(self.path))
         if batch_col is None:
             attempted = rows.count()
             inserted = new.count()
@@ -131,5 +134,11 @@ class ObservationStore:
 
 
 def write_report(df: DataFrame, path: str) -> None:
-    """Write a small report table (overwrite)."""
+    """Write an aggregate of bounded size as one file (overwrite)."""
     df.coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def write_rows(df: DataFrame, path: str) -> None:
+    """Write a table that grows with the input, in as many tasks as it has
+    (overwrite)."""
+    df.write.mode("overwrite").parquet(path)

@@ -126,16 +126,6 @@ def load_outage_model(spark: SparkSession, base_dir: str) -> PipelineModel:
     return PipelineModel.load(model_dir(spark, base_dir))
 
 
-def outage_model(spark: SparkSession, base_dir: str) -> PipelineModel:
-    """The saved model for this folder, trained and saved first if absent."""
-    try:
-        return load_outage_model(spark, base_dir)
-    except Exception:
-        model, split = _fit_and_save(spark, base_dir)
-        split.unpersist()
-        return model
-
-
 def train_outage_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit, save, and score the held-out rows."""
     model, split = _fit_and_save(spark, base_dir)
@@ -144,17 +134,17 @@ def train_outage_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def predict_risk(spark: SparkSession, base_dir: str) -> DataFrame:
-    model = outage_model(spark, base_dir)
+    model = load_outage_model(spark, base_dir)
     scored = om.predict_probability(model, training_set(spark, base_dir))
     return scored.select(*KEY, "probability", "risk_score", "generation_mw", "load_mw", "generation_gap", "temperature")
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return om.feature_importance(spark, outage_model(spark, base_dir))
+    return om.feature_importance(spark, load_outage_model(spark, base_dir))
 
 
 def score_scenarios(spark: SparkSession, base_dir: str, names: list[str] | None = None) -> DataFrame:
-    model = outage_model(spark, base_dir)
+    model = load_outage_model(spark, base_dir)
     sc = read_table(spark, base_dir, "scenarios")
     if names is not None:
         sc = sc.filter(F.col("scenario_name").isin(names))
@@ -203,7 +193,6 @@ def score_grid_risk_job(spark: SparkSession, base_dir: str, model_path: str, out
 
 
 def score_grid_risk(spark: SparkSession, base_dir: str) -> DataFrame:
-    outage_model(spark, base_dir)
     out = score_grid_risk_job(spark, base_dir, model_dir(spark, base_dir),
                               f"{new_work_dir(spark, 'grid-risk')}/scores")
     return spark.read.parquet(out)
@@ -219,10 +208,8 @@ def _fit_forest(spark: SparkSession, base_dir: str) -> tuple[iforest.IsolationFo
 
 
 def isolation_forest_model(spark: SparkSession, base_dir: str) -> iforest.IsolationForest:
-    try:
-        return iforest.IsolationForest.load(spark, forest_dir(spark, base_dir))
-    except Exception:
-        return _fit_forest(spark, base_dir)[0]
+    """The saved forest fitted on this folder's readings; fails if absent."""
+    return iforest.IsolationForest.load(spark, forest_dir(spark, base_dir))
 
 
 def fit_isolation_forest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -230,10 +217,26 @@ def fit_isolation_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select(*KEY, "anomaly_score")
 
 
+def _flag(spark: SparkSession, forest: iforest.IsolationForest, rows: DataFrame, out_dir: str) -> None:
+    """Score every row once; write the flagged rows, and their count and share."""
+    iforest.score_rows(forest, rows, KEY).write.mode("overwrite").parquet(f"{out_dir}/scores")
+    scores = spark.read.parquet(f"{out_dir}/scores")
+    (scores.filter(F.col("anomaly_score") < 0).withColumn("is_anomaly", F.lit(True))
+     .select(*KEY, *iforest.GRID_ANOMALY_FEATURES, "anomaly_score", "is_anomaly")
+     .write.mode("overwrite").parquet(f"{out_dir}/anomalies"))
+    write_report(iforest.summarize_scores(scores), f"{out_dir}/summary")
+
+
+def detect_anomalies_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> str:
+    """Flag grid days with the saved forest; fails if there is none. Writes the
+    anomalies and a summary with their count and share."""
+    out_dir = out_dir or new_work_dir(spark, "anomalies")
+    _flag(spark, isolation_forest_model(spark, base_dir), training_set(spark, base_dir), out_dir)
+    return out_dir
+
+
 def detect_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
-    forest = isolation_forest_model(spark, base_dir)
-    found = iforest.detect_anomalies(forest, training_set(spark, base_dir), KEY)
-    return found.select(*KEY, *iforest.GRID_ANOMALY_FEATURES, "anomaly_score", "is_anomaly")
+    return spark.read.parquet(f"{detect_anomalies_job(spark, base_dir)}/anomalies")
 
 
 def detect_grid_anomalies_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> str:
@@ -243,13 +246,7 @@ def detect_grid_anomalies_job(spark: SparkSession, base_dir: str, out_dir: str |
     ts = spark.read.parquet(build_grid_training_set_job(spark, base_dir, f"{out_dir}/features"))
     forest, _ = iforest.fit_isolation_forest(ts, KEY)
     forest.save(f"{out_dir}/forest")
-    # Score every row once; flagged rows and the summary both read the result.
-    iforest.score_rows(forest, ts, KEY).write.mode("overwrite").parquet(f"{out_dir}/scores")
-    scores = spark.read.parquet(f"{out_dir}/scores")
-    (scores.filter(F.col("anomaly_score") < 0).withColumn("is_anomaly", F.lit(True))
-     .select(*KEY, *iforest.GRID_ANOMALY_FEATURES, "anomaly_score", "is_anomaly")
-     .write.mode("overwrite").parquet(f"{out_dir}/anomalies"))
-    write_report(iforest.summarize_scores(scores), f"{out_dir}/summary")
+    _flag(spark, forest, ts, out_dir)
     return out_dir
 
 

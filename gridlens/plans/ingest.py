@@ -23,7 +23,7 @@ from gridlens.operators.observations import (
     ARRIVAL, conform_observations, first_per_key, quarantine_observations, store_stats,
 )
 from gridlens.operators import reshape as rs
-from gridlens.operators.store import ObservationStore, write_report
+from gridlens.operators.store import ObservationStore, write_report, write_rows
 from gridlens.session import new_work_dir, use_utc
 from gridlens.sources import payloads as pl
 from gridlens.sources.tables import OBSERVATION_COLUMNS, read_table
@@ -112,10 +112,10 @@ def _append(spark: SparkSession, rows: DataFrame, store_path: str, report_dir: s
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quarantine = quarantine_observations(rows)
-        write_report(quarantine.drop("arrival"), f"{report_dir}/quarantine")
+        write_rows(quarantine.drop("arrival"), f"{report_dir}/quarantine")
         store = ObservationStore(spark, store_path, STORE_COLUMNS)
         result = store.append(conform_observations(rows), ["arrival"], batch_col="batch")
-        write_report(result.per_batch, f"{report_dir}/append_counts")
+        write_rows(result.per_batch, f"{report_dir}/append_counts")
     finally:
         rows.unpersist()
     return JobResult(store_path, report_dir, {"attempted": result.attempted, "inserted": result.inserted})
@@ -141,7 +141,7 @@ def ingest_load_curves_job(spark: SparkSession, base_dir: str, store_path: str |
     use_utc(spark)
     store_path, report_dir = _dirs(spark, "load-curves", store_path, report_dir)
     payloads = read_table(spark, base_dir, "load_payloads")
-    write_report(pl.load_payload_health(payloads), f"{report_dir}/payload_health")
+    write_rows(pl.load_payload_health(payloads), f"{report_dir}/payload_health")
     return _append(spark, load_curve_rows(payloads), store_path, report_dir)
 
 
@@ -155,7 +155,7 @@ def ingest_world_indicators_job(spark: SparkSession, base_dir: str, store_path:
     use_utc(spark)
     store_path, report_dir = _dirs(spark, "indicators", store_path, report_dir)
     payloads = read_table(spark, base_dir, "indicator_payloads")
-    write_report(pl.indicator_payload_health(payloads), f"{report_dir}/payload_health")
+    write_rows(pl.indicator_payload_health(payloads), f"{report_dir}/payload_health")
     return _append(spark, indicator_rows(payloads), store_path, report_dir)
 
 
@@ -165,7 +165,7 @@ def ingest_commodity_feeds_job(spark: SparkSession, base_dir: str, store_path: s
     use_utc(spark)
     store_path, report_dir = _dirs(spark, "commodities", store_path, report_dir)
     payloads = read_table(spark, base_dir, "commodity_payloads")
-    write_report(pl.commodity_payload_health(payloads), f"{report_dir}/payload_health")
+    write_rows(pl.commodity_payload_health(payloads), f"{report_dir}/payload_health")
     return _append(spark, commodity_rows(payloads), store_path, report_dir)
 
 
@@ -186,11 +186,11 @@ def append_batches_job(spark: SparkSession, base_dir: str, store_path: str | Non
     use_utc(spark)
     store_path, report_dir = _dirs(spark, "batches", store_path, report_dir)
     landed = read_table(spark, base_dir, "energy_observations")
-    write_report(quarantine_observations(landed), f"{report_dir}/quarantine")
+    write_rows(quarantine_observations(landed), f"{report_dir}/quarantine")
     cols = landed.columns
     store = ObservationStore(spark, store_path, cols)
     result = store.append(conform_observations(landed), ARRIVAL, batch_col="batch_id")
-    write_report(result.per_batch, f"{report_dir}/append_counts")
+    write_rows(result.per_batch, f"{report_dir}/append_counts")
     return JobResult(store_path, report_dir, {"attempted": result.attempted, "inserted": result.inserted})
 
 
@@ -295,7 +295,29 @@ def store_and_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def append_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     res = append_batches_job(spark, base_dir)
     landed_cols = read_table(spark, base_dir, "energy_observations").columns
-    return spark.read.parquet(res.store_path).select(*landed_cols)
+    return ObservationStore(spark, res.store_path, landed_cols).read()
+
+
+def backfill_estimated_generation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the landed batches, append the baseline estimates for unmeasured
+    months, and return Nigeria's estimated generation for 2018-2023. The
+    attempted and inserted counts are written beside the store."""
+    use_utc(spark)
+    store_path, report_dir = _dirs(spark, "backfill", None, None)
+    _append(spark, batch_rows(read_table(spark, base_dir, "energy_observations")), store_path, report_dir)
+    res = backfill_estimated_generation_job(spark, store_path, report_dir)
+    return _stored(spark, res).filter(
+        (F.col("country_code") == "NGA") & (F.col("metric") == "generation_mw") & (F.col("source") == "nerc_estimated")
+        & F.year("timestamp").between(2018, 2023)).orderBy("timestamp")
+
+
+def quarantine_invalid_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the landed rows that cannot enter the store, with the reason, to a
+    table of their own and return it."""
+    use_utc(spark)
+    path = f"{new_work_dir(spark, 'quarantine')}/rows"
+    write_rows(quarantine_observations(read_table(spark, base_dir, "energy_observations")), path)
+    return spark.read.parquet(path)
 
 
 def oil_grid_correlation_report(spark: SparkSession, base_dir: str) -> DataFrame:

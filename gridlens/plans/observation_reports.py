@@ -36,10 +36,6 @@ def conform_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     return conformed(spark, base_dir)
 
 
-def quarantine_invalid_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return obs.quarantine_observations(landed(spark, base_dir))
-
-
 def store_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return obs.store_stats(stored(spark, base_dir))
 
@@ -140,21 +136,3 @@ def generation_chart_data(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def estimate_missing_months(spark: SparkSession, base_dir: str) -> DataFrame:
     return ind.estimate_missing_months(stored(spark, base_dir))
-
-
-def append_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The store after appending every landed batch in arrival order."""
-    return stored(spark, base_dir)
-
-
-def backfill_estimated_generation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored Nigerian estimated generation for 2018-2023 after appending the
-    baseline estimates first-wins: stored rows stay, estimates fill the
-    months whose key is not yet stored."""
-    st = stored(spark, base_dir)
-    estimates = ind.estimate_missing_months(st)
-    kept = st.filter((F.col("country_code") == "NGA") & (F.col("metric") == "generation_mw")
-                     & (F.col("source") == "nerc_estimated")
-                     & F.year("timestamp").between(2018, 2023)).select(*OBSERVATION_COLUMNS)
-    new = estimates.join(kept.select("timestamp"), "timestamp", "left_anti")
-    return kept.unionByName(new).orderBy("timestamp")

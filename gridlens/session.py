@@ -11,7 +11,7 @@ the setting is missing on a local-mode session (unit tests, a laptop).
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -83,7 +83,6 @@ def stable_work_dir(spark: SparkSession, purpose: str, key: str) -> str:
     Used for artefacts that later jobs must find again, such as a fitted
     model trained on one input folder.
     """
-    import hashlib
-
-    digest = hashlib.sha1(os.path.abspath(key).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/{purpose}-{digest}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(key)
+    full = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+    return f"{checkpoint_root(spark)}/{purpose}-{hashlib.sha1(full.encode()).hexdigest()[:16]}"

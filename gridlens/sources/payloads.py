@@ -51,6 +51,12 @@ def _get(v: Column | str, path: str, dtype: str) -> Column:
     return F.try_variant_get(v, path, dtype)
 
 
+def _number(v: str, path: str) -> Column:
+    """A JSON number or numeric text as double; true, "NaN" or "1d" are none."""
+    text = _get(v, path, "string")
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
+
+
 def parsed_body(body: str = "body") -> Column:
     """The body as VARIANT, null when it is not valid JSON."""
     return F.try_parse_json(F.col(body))
@@ -90,7 +96,7 @@ def flatten_load_curve(payloads: DataFrame, keep_order: bool = False) -> DataFra
     out = readings.select(
         "payload_id", "requested_at", "entry_pos", "value_pos",
         _utc_instant(_get("rec", "$.start_date", "string")).alias("timestamp"),
-        _get("rec", "$.value", "double").alias("value"),
+        _number("rec", "$.value").alias("value"),
         "type",
     ).filter(F.col("timestamp").isNotNull())
     cols = ["payload_id", "timestamp", "value", "type"]
@@ -147,7 +153,7 @@ def flatten_indicator(payloads: DataFrame, countries: Sequence[str] | None = Non
         _get("rec", "$.countryiso3code", "string").alias("country_code"),
         _get("rec", "$.country.value", "string").alias("country_name"),
         F.when(date.rlike(r"^\d{4}$"), date.cast("int")).alias("year"),
-        _get("rec", "$.value", "double").alias("value"),
+        _number("rec", "$.value").alias("value"),
         "indicator")
     cond = F.col("value").isNotNull() & F.col("year").between(start_year, end_year)
     if countries:
@@ -190,7 +196,7 @@ def commodity_records(payloads: DataFrame, route: str) -> DataFrame:
     return recs.select(
         "payload_id", "requested_at", "rec_pos",
         _period_instant(_get("rec", "$.period", "string")).alias("timestamp"),
-        _get("rec", "$.value", "double").alias("value"),
+        _number("rec", "$.value").alias("value"),
         _get("rec", "$.product", "string").alias("product"),
         _get("rec", "$.series", "string").alias("series"),
         _get("rec", "$.countryRegionId", "string").alias("producer_code"),
@@ -205,9 +211,13 @@ def _observations(df: DataFrame, keep_order: bool, **consts: Column) -> DataFram
     return df.select(*cols)
 
 
-def ingest_oil_prices(payloads: DataFrame, keep_order: bool = False) -> DataFrame:
+def ingest_oil_prices(payloads: DataFrame, keep_order: bool = False, frequency: str | None = None) -> DataFrame:
     """Crude-oil spot prices as global observations, metric
-    ``oil_price_<product>`` (``crude`` when the product is missing)."""
+    ``oil_price_<product>`` (``crude`` when the product is missing).
+    ``frequency`` (monthly, weekly, daily) keeps only those responses: a
+    monthly mean and the price of the month's first day share a key."""
+    if frequency is not None:
+        payloads = payloads.filter(F.col("frequency") == frequency)
     recs = commodity_records(payloads, OIL_PRICE_ROUTE)
     return _observations(
         recs, keep_order,

@@ -36,7 +36,7 @@ from gridlens.functions.bands import recommended_action, risk_level, scorecard_p
 from gridlens.operators import isolation_forest as iforest
 from gridlens.operators.grid import LOW_GENERATION_MW
 from gridlens.operators.observations import ARRIVAL, KEY, conform_observations, quarantine_observations
-from gridlens.operators.store import ObservationStore
+from gridlens.operators.store import ObservationStore, path_exists
 from gridlens.session import use_utc
 from gridlens.sources import payloads as pl
 from gridlens.sources.tables import (
@@ -74,8 +74,10 @@ def start_observation_feed(spark: SparkSession, landing_dir: str, store_path: st
     store = ObservationStore(spark, store_path, [f.name for f in ENERGY_OBSERVATIONS.fields])
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()  # read by the quarantine and by each step of the append
         quarantine_observations(batch).write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch}")
         store.append(conform_observations(batch), ARRIVAL)
+        batch.unpersist()
 
     return _start(stream, checkpoint, per_batch, available_now)
 
@@ -228,8 +230,9 @@ def start_anomaly_alerts(spark: SparkSession, landing_dir: str, forest_path: str
                 .withColumn("generation_gap", F.col("load_mw") - F.col("generation_mw")))
         found = iforest.detect_anomalies(forest, rows, keys).select(
             *keys, *iforest.GRID_ANOMALY_FEATURES, "anomaly_score", "is_anomaly")
-        if ObservationStore(spark, alerts_path, keys).exists():
-            existing = spark.read.parquet(alerts_path).select(*keys)
+        if path_exists(spark, alerts_path):
+            span = batch.agg(F.min("date"), F.max("date")).first()
+            existing = spark.read.parquet(alerts_path).select(*keys).filter(F.col("date").between(*map(F.lit, span)))
             found = found.join(existing, keys, "left_anti")
         found.write.mode("append").parquet(alerts_path)
 

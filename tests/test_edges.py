@@ -102,18 +102,19 @@ def test_low_generation_streak_gap_ends_run(spark):
 
 
 def test_scenario_points(spark):
-    # The four demo scenarios of the scorecard, two of them on band edges.
-    rows = [("nigeria_normal", 4200.0, 6000.0, 1800.0, 8, 2, 1, 10, 2.1, 28.0, 75.0, 0),
-            ("nigeria_crise", 1800.0, 7000.0, 5200.0, 3, 1, 0, 45, 8.5, 38.0, 95.0, 7),
-            ("gabon_normal", 350.0, 420.0, 70.0, 6, 3, 1, 20, 1.5, 26.0, 75.0, 0),
-            ("gabon_crise", 180.0, 450.0, 270.0, 8, 0, 1, 60, 6.2, 33.0, 90.0, 4)]
+    # Made up so that inputs and scores meet the edges of the bands.
+    rows = [("calm", 5100.0, 5600.0, 500.0, 7, 0, 1, 5, 3.0, 31.0, 60.0, 0),
+            ("nothing_over_its_limit", 2000.0, 3000.0, 1000.0, 1, 3, 0, 30, 5.0, 38.0, 60.0, 0),
+            ("strained", 3000.0, 5500.0, 2500.0, 6, 4, 1, 31, 2.0, 30.0, 60.0, 1),
+            ("short", 1500.0, 5000.0, 3500.0, 9, 5, 1, 3, 1.0, 29.0, 60.0, 2),
+            ("all_at_once", 1900.0, 5200.0, 3300.0, 2, 6, 0, 40, 6.0, 39.0, 60.0, 5)]
     df = spark.createDataFrame(rows, "scenario_name string, generation_mw double, load_mw double, "
                                      "generation_gap double, month int, day_of_week int, is_wet_season int, "
                                      "days_since_maintenance int, voltage_variance double, temperature double, "
                                      "oil_price double, consecutive_low_gen int")
     out = {r[0]: (r[1], r[2]) for r in grid.scenario_scores(df).collect()}
-    assert out == {"nigeria_normal": (25, "moderate"), "nigeria_crise": (95, "critical"),
-                   "gabon_normal": (40, "moderate"), "gabon_crise": (75, "critical")}
+    assert out == {"calm": (15, "low"), "nothing_over_its_limit": (25, "moderate"), "strained": (50, "high"),
+                   "short": (75, "critical"), "all_at_once": (95, "critical")}
 
 
 def test_load_curve_bad_records_dropped_alone(spark):
@@ -210,3 +211,22 @@ def test_backfill_twice_inserts_nothing_the_second_time(spark, sf0001):
     stored = ObservationStore(spark, res.store_path, ingest.STORE_COLUMNS).read()
     est = stored.filter((F.col("source") == "nerc_estimated") & (F.col("country_code") == "NGA"))
     assert est.count() == 72 and est.select("timestamp").distinct().count() == 72
+
+
+def test_empty_metric_is_stored_once(spark, tmp_path):
+    df = spark.createDataFrame([(T0, "NGA", "", "a", 1.0), (T0, "NGA", "x", None, 2.0)],
+                               "timestamp timestamp, country_code string, metric string, source string, value double")
+    store = ObservationStore(spark, str(tmp_path / "store"), df.columns)
+    assert store.append(df.limit(0), ["value"]).inserted == 0 and store.read().count() == 0
+    assert [store.append(df, ["value"]).inserted for _ in range(2)] == [2, 0]
+    assert {r.metric for r in store.read().collect()} == {"", "x"}
+
+
+def test_only_numbers_are_prices_and_frequencies_load_apart(spark):
+    # Made-up response bodies.
+    body = lambda *v: '{"response": {"data": [' + ", ".join(f'{{"period": "2024-03-0{i + 1}", "value": {x}}}' for i, x in enumerate(v)) + "]}}"
+    rows = [(1, pl.OIL_PRICE_ROUTE, "daily", T0, body("true", '"NaN"', '"1d"', "80.5", '"7e1"', "0")),
+            (2, pl.OIL_PRICE_ROUTE, "monthly", T0, body("79"))]
+    df = spark.createDataFrame(rows, "payload_id long, route string, frequency string, requested_at timestamp, body string")
+    assert sorted(r.value for r in pl.ingest_oil_prices(df).collect()) == [0.0, 70.0, 79.0, 80.5]
+    assert [r.value for r in pl.ingest_oil_prices(df, frequency="monthly").collect()] == [79.0]

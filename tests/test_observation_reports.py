@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from gridlens.plans import ingest
 from gridlens.plans import observation_reports as rep
 from gridlens.plans import observation_sql as sql
 from tests.conftest import data_root, duck_over, rows_equal, spark_rows
@@ -36,9 +37,14 @@ CASES = [
 ]
 
 
+def job(name):
+    """The report, or the ingestion job, of that name."""
+    return getattr(rep, name, None) or getattr(ingest, name)
+
+
 @pytest.mark.parametrize("name,query,ordered", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, duck, sf001, name, query, ordered):
-    ours = getattr(rep, name)(spark, sf001)
+    ours = job(name)(spark, sf001)
     expected = duck.execute(query).fetchall()
     tol = 1e-6 if name in ("demand_volatility", "series_correlation") else 1e-9
     rows_equal(spark_rows(ours), expected, ordered=ordered, rel=tol, abs_tol=tol)
@@ -47,7 +53,7 @@ def test_matches_reference_sql(spark, duck, sf001, name, query, ordered):
 @pytest.mark.parametrize("name,query,ordered", CASES, ids=[c[0] for c in CASES])
 def test_odd_rows_match_reference_sql(spark, odd_dir, name, query, ordered):
     """The copy with nulls, repeated rows and repeated keys."""
-    ours = getattr(rep, name)(spark, odd_dir)
+    ours = job(name)(spark, odd_dir)
     expected = duck_over(odd_dir).execute(query).fetchall()
     tol = 1e-6 if name in ("demand_volatility", "series_correlation") else 1e-9
     rows_equal(spark_rows(ours), expected, ordered=ordered, rel=tol, abs_tol=tol)
