@@ -146,3 +146,14 @@ def scenario_scores(scenarios: DataFrame) -> DataFrame:
     its own columns (the gap as given, not recomputed)."""
     pts = rule_risk(scenarios)
     return pts.select("scenario_name", "rule_points", risk_level(F.col("rule_points").cast("double")).alias("risk_level"))
+
+
+def outage_streaks(readings: DataFrame) -> DataFrame:
+    """Runs of consecutive outage days per grid: (grid_id, start_date,
+    end_date, n_days). A missing day or any other reading ends a run."""
+    day = Window.partitionBy("grid_id").orderBy("date")
+    # Within a run, the date moves in step with the row number.
+    run = F.date_sub("date", F.row_number().over(day)).alias("run")
+    days = readings.filter(F.col("outage") == 1).select("grid_id", "date", run)
+    return days.groupBy("grid_id", "run").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count(F.lit(1)).cast("int").alias("n_days")).drop("run")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.bands import (
@@ -303,3 +303,22 @@ def estimate_missing_months(stored: DataFrame, country_code: str = "NGA", countr
         F.lit("nerc_estimated").alias("source"),
         F.lit("estimated").alias("quality_flag"),
     ).orderBy("timestamp")
+
+
+def price_regime_shifts(stored: DataFrame, share: float = 0.05) -> DataFrame:
+    """Months in which the 12-month rolling mean of a world price moved by more
+    than ``share``: (metric, month, rolling_mean, previous_mean, change).
+
+    A rolling mean needs a price in each of its 12 months. The windows run over
+    monthly means, a few hundred rows per price series.
+    """
+    world = stored.filter((F.col("country_code") == "GLOBAL") & F.col("metric").rlike("^(oil|gas)_price_") & F.col("value").isNotNull())
+    monthly = world.groupBy("metric", F.trunc("timestamp", "month").alias("month")).agg(F.avg("value").alias("price"))
+    number = F.year("month") * 12 + F.month("month")
+    year = Window.partitionBy("metric").orderBy(number).rangeBetween(-11, 0)
+    before = Window.partitionBy("metric").orderBy(number).rangeBetween(-1, -1)
+    rolling = monthly.withColumn("rolling_mean", F.when(F.count("price").over(year) == 12, F.avg("price").over(year)))
+    moved = rolling.withColumn("previous_mean", F.max("rolling_mean").over(before)).filter("previous_mean > 0 and rolling_mean is not null")
+    change = F.col("rolling_mean") / F.col("previous_mean") - 1
+    return moved.select("metric", "month", "rolling_mean", "previous_mean", change.alias("change")).filter(
+        (F.col("change") > share) | (F.col("change") < -share))

@@ -252,3 +252,8 @@ def detect_grid_anomalies_job(spark: SparkSession, base_dir: str, out_dir: str |
 
 def detect_grid_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{detect_grid_anomalies_job(spark, base_dir)}/anomalies")
+
+
+def grid_outage_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For maintenance planning: when each grid was out for how many days."""
+    return grid.outage_streaks(readings(spark, base_dir))

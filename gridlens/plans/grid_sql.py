@@ -111,3 +111,12 @@ SELECT make_timestamptz(year, 1, 1, 0, 0, 0, 'UTC') AS "timestamp", substr(iso_c
             WHEN metric = 'per_capita_electricity' THEN 'kWh' ELSE 'TWh' END AS unit,
        'owid' AS source, 'ok' AS quality_flag
 FROM long WHERE value IS NOT NULL"""
+
+GRID_OUTAGE_STREAKS_SQL = """
+WITH days AS (SELECT DISTINCT grid_id, date FROM grid_readings WHERE outage = 1),
+starts AS (SELECT * FROM days d WHERE NOT EXISTS (
+  SELECT 1 FROM days p WHERE p.grid_id = d.grid_id AND p.date = d.date - 1)),
+ends AS (SELECT * FROM days d WHERE NOT EXISTS (
+  SELECT 1 FROM days n WHERE n.grid_id = d.grid_id AND n.date = d.date + 1))
+SELECT s.grid_id, s.date AS start_date, min(e.date) AS end_date, (min(e.date) - s.date + 1)::int AS n_days
+FROM starts s JOIN ends e ON e.grid_id = s.grid_id AND e.date >= s.date GROUP BY s.grid_id, s.date"""

@@ -136,3 +136,8 @@ def generation_chart_data(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def estimate_missing_months(spark: SparkSession, base_dir: str) -> DataFrame:
     return ind.estimate_missing_months(stored(spark, base_dir))
+
+
+def price_regime_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When did the level of a commodity price change?"""
+    return ind.price_regime_shifts(stored(spark, base_dir))

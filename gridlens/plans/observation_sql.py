@@ -199,3 +199,16 @@ SELECT "timestamp", 'NGA' AS country_code, 'Nigeria' AS country_name, 'africa' A
        'MW' AS unit, 'nerc_estimated' AS source, 'estimated' AS quality_flag
 FROM months WHERE make_timestamp(y, m, 1, 0, 0, 0) NOT IN (SELECT mon FROM measured)
 ORDER BY "timestamp\""""
+
+PRICE_REGIME_SHIFTS_SQL = "WITH " + STORED_CTE + """,
+monthly AS (
+  SELECT metric, date_trunc('month', "timestamp")::date AS month, avg(value) AS price FROM stored
+  WHERE country_code = 'GLOBAL' AND (metric LIKE 'oil\\_price\\_%' ESCAPE '\\' OR metric LIKE 'gas\\_price\\_%' ESCAPE '\\')
+    AND value IS NOT NULL GROUP BY ALL),
+rolling AS (
+  SELECT m.metric, m.month, avg(p.price) AS mean FROM monthly m JOIN monthly p
+    ON p.metric = m.metric AND p.month BETWEEN m.month - INTERVAL 11 MONTH AND m.month
+  GROUP BY m.metric, m.month HAVING count(*) = 12)
+SELECT r.metric, r.month, r.mean AS rolling_mean, b.mean AS previous_mean, r.mean / b.mean - 1 AS change
+FROM rolling r JOIN rolling b ON b.metric = r.metric AND b.month = r.month - INTERVAL 1 MONTH
+WHERE b.mean > 0 AND abs(r.mean / b.mean - 1) > 0.05"""

@@ -22,6 +22,7 @@ CASES = [
     ("outage_rate", grid_jobs, sql.OUTAGE_RATE_SQL),
     ("outage_rate_by_band", grid_jobs, sql.OUTAGE_RATE_BY_BAND_SQL),
     ("rule_scenario_scores", grid_jobs, sql.RULE_SCENARIO_SCORES_SQL),
+    ("grid_outage_streaks", grid_jobs, sql.GRID_OUTAGE_STREAKS_SQL),
     ("select_countries", ingest, sql.SELECT_COUNTRIES_SQL),
     ("unpivot_observations", ingest, sql.UNPIVOT_OBSERVATIONS_SQL),
 ]

@@ -33,6 +33,7 @@ CASES = [
     ("append_dedup", sql.APPEND_DEDUP_SQL, False),
     ("conform_observations", sql.CONFORM_OBSERVATIONS_SQL, False),
     ("quarantine_invalid_observations", sql.QUARANTINE_INVALID_OBSERVATIONS_SQL, False),
+    ("price_regime_shifts", sql.PRICE_REGIME_SHIFTS_SQL, False),
     ("estimate_missing_months", sql.ESTIMATE_MISSING_MONTHS_SQL, True),
 ]
 
