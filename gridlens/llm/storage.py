@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.session import new_work_dir
@@ -13,9 +15,24 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     The result no longer depends on the executors that computed it, and
     later passes over it do not repeat the work.
     """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return written_for_now(df, purpose)[0]
+
+
+def written_for_now(df: DataFrame, purpose: str) -> tuple[DataFrame, Callable[[], None]]:
+    """As :func:`written`, with a function that deletes the new folder once no
+    later step reads it."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path, compression="zstd")
+    # Executors keep the shuffle files of finished steps until the driver's
+    # garbage collector runs, which can take it hours if it has much memory.
+    spark.sparkContext._jvm.System.gc()
+
+    def delete() -> None:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+    return spark.read.schema(df.schema).parquet(path), delete
 
 
 def bound_batches(spark: SparkSession, rows: int = 1000) -> None:

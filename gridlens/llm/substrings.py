@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm.storage import written
-from gridlens.llm.windows import gram_hashes, repeated_windows, sketch_bits, window_keys
+from gridlens.llm.windows import each_text, gram_hashes, repeated_windows, sketch_bits, window_keys
 
 GRAM = 8
 #: Windows in a stretch at most.
@@ -53,7 +53,7 @@ def _stretches(docs: DataFrame, window: int, bits: int) -> DataFrame:
         tokens = word_hashes(text)
         return window_keys(tokens, window, GRAM)[1] if len(tokens) >= window else tokens[:0]
 
-    sketch = docs.sparkSession.sparkContext.broadcast(repeated_windows(docs, grams, bits))
+    sketch = docs.sparkSession.sparkContext.broadcast(repeated_windows(docs, each_text(grams), bits))
     schema = pa.schema([("id", pa.int64()), ("mark", pa.int64()), ("at", pa.int32()), ("n", pa.int32()), ("key", pa.int64()),
                         ("whole", pa.int64()), ("inner", pa.bool_()), ("windows", pa.binary())])
 

@@ -28,11 +28,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.storage import written
+from gridlens.llm.storage import written, written_for_now
 from gridlens.llm.substrings import covered
-from gridlens.llm.windows import repeated_windows, sketch_bits, window_keys
+from gridlens.llm.windows import each_text, repeated_windows, sketch_bits, window_keys
 
+#: Bytes in the grams that sketches count: short ones for whole texts, of which
+#: few cover all windows, and nearly whole windows for the pieces that are left.
 GRAM = 24
+LONG_GRAM = 44
 #: About every so many grams a suffix of the first sort begins.
 SPACING = 2
 #: Windows in one suffix of the first sort at most.
@@ -224,7 +227,7 @@ def _sorted(suffixes: DataFrame, produce: Callable[[pa.RecordBatch], Iterator[tu
     order = sorted(bytes(t) for t in seen["t"])
     borders = sorted({order[len(order) * i // ranges] for i in range(1, ranges)}) if order else []
 
-    runs = written(_split(suffixes, produce, borders), "suffix-runs")
+    runs, delete_runs = written_for_now(_split(suffixes, produce, borders), "suffix-runs")
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,22 +237,45 @@ def _sorted(suffixes: DataFrame, produce: Callable[[pa.RecordBatch], Iterator[tu
                     pa.nulls(len(place), pa.binary())], [*PLACE.names, "text"])
 
     settled = runs.where("part is null").select("places").mapInArrow(unpacked, f"{PLACE_DDL}, text binary")
-    return written(_settle(runs, keep_first).union(settled), "suffix-places")
+    places = written(_settle(runs, keep_first).union(settled), "suffix-places")
+    delete_runs()
+    return places
 
 
 def repeated_places(docs: DataFrame, window: int) -> DataFrame:
     """(id, mark, at, n): windows that a document with a smaller id has too."""
-    def keys_of(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    def keys_of(raw: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:
         # Bytes become well-mixed tokens by one multiplication.
-        return window_keys((np.frombuffer(raw, np.uint8).astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15), window, GRAM)
-
-    def grams(text: str | bytes) -> np.ndarray:
-        raw = text.encode() if isinstance(text, str) else text
-        return np.unique(keys_of(raw)[1]) if len(raw) >= window else np.zeros(0, np.uint64)
+        return window_keys((raw.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15), window, min(gram, window))
+
+    def grams(text: str) -> np.ndarray:
+        raw = np.frombuffer(text.encode(), np.uint8)
+        return np.unique(keys_of(raw, GRAM)[1]) if len(raw) >= window else np.zeros(0, np.uint64)
+
+    def joined_keys(pieces: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+        """All pieces as one string, where each begins, and the places and keys
+        of the windows that lie in one piece. Pieces are short: one pass over
+        them all is many times faster than one pass each."""
+        texts = pieces.to_pylist()
+        ends = np.cumsum([len(t) for t in texts])
+        begins = np.concatenate([[0], ends[:-1]])
+        raw = b"".join(texts)
+        inside = np.zeros(len(raw) + 1, np.int8)
+        inside[begins] += 1
+        inside[ends - window + 1] -= 1
+        at = np.flatnonzero(np.cumsum(inside[:len(raw) - window + 1], dtype=np.int8))
+        return raw, begins, at, keys_of(np.frombuffer(raw, np.uint8), LONG_GRAM)[0][at]
+
+    def long_grams(pieces: pa.Array) -> Iterator[np.ndarray]:
+        if len(pieces):
+            _, begins, at, keys = joined_keys(pieces)
+            # Neighbouring windows of a piece mostly share their key: count it once.
+            new = np.concatenate([[True], keys[1:] != keys[:-1]])
+            yield keys[new | np.isin(at, begins)]
 
     context = docs.sparkSession.sparkContext
     bits = sketch_bits(docs, text_bytes_per_gram=14)
-    shared = context.broadcast(repeated_windows(docs, grams, bits, depth=1))
+    shared = context.broadcast(repeated_windows(docs, each_text(grams), bits, depth=1))
 
     def pieces(batch: pa.RecordBatch) -> Iterator[tuple[bytes, tuple]]:
         """Suffixes at content-defined places, each up to the next one."""
@@ -257,7 +283,7 @@ def repeated_places(docs: DataFrame, window: int) -> DataFrame:
             raw = (text.as_py() or "").encode()
             if len(raw) < window:
                 continue
-            keys = keys_of(raw)[0]
+            keys = keys_of(np.frombuffer(raw, np.uint8), GRAM)[0]
             edge = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1])
             likely = shared.value.repeated(keys[edge])
             begins = np.concatenate([[True], (likely[1:] != likely[:-1]) | (keys[edge[1:]] % np.uint64(SPACING) == 0)])
@@ -271,13 +297,18 @@ def repeated_places(docs: DataFrame, window: int) -> DataFrame:
         F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("mark"), F.lit(0).alias("at"), "text")
     coarse = _sorted(texts, pieces, keep_first=True)
     different = coarse.where("text is not null")
-    again = context.broadcast(repeated_windows(different, grams, bits, depth=1))
+    again = context.broadcast(repeated_windows(different, long_grams, bits, depth=1))
 
     def single(batch: pa.RecordBatch) -> Iterator[tuple[bytes, tuple]]:
         """Suffixes of one window each, where different pieces share a gram."""
-        for i, mark, start, text in zip(*(batch.column(c).to_pylist() for c in ("id", "mark", "at", "text"))):
-            for at in np.flatnonzero(again.value.repeated(keys_of(text)[0])).tolist():
-                yield text[at:at + window], (i, mark, start + at, 1)
+        if not batch.num_rows:
+            return
+        raw, begins, at, keys = joined_keys(batch.column("text"))
+        at = at[again.value.repeated(keys)]
+        piece = np.searchsorted(begins, at, "right") - 1
+        ids, marks, starts = (batch.column(c).to_numpy()[piece] for c in ("id", "mark", "at"))
+        for i, mark, start, a in zip(ids.tolist(), marks.tolist(), (starts + at - begins[piece]).tolist(), at.tolist()):
+            yield raw[a:a + window], (i, mark, start, 1)
 
     fine = _sorted(different, single, keep_first=False)
     return coarse.where("text is null").drop("text").union(fine.drop("text"))

@@ -91,9 +91,14 @@ def sketch_bits(docs: DataFrame, text_bytes_per_gram: float, most: int = 30) ->
     return int(min(most, max(18, np.ceil(np.log2(8 * total / text_bytes_per_gram + 1)))))
 
 
-def repeated_windows(docs: DataFrame, grams: Callable[[str], np.ndarray], bits: int, depth: int = 2) -> Sketch:
-    """Count ``grams`` of every text of ``docs`` in a count-min sketch of
-    ``depth`` rows; a gram's estimate is its smallest counter.
+def each_text(grams: Callable[[str], np.ndarray]) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+    """``grams`` of one text, applied to every text of a column."""
+    return lambda texts: (grams(t) for t in (x.as_py() for x in texts) if t)
+
+
+def repeated_windows(docs: DataFrame, grams: Callable[[pa.Array], Iterator[np.ndarray]], bits: int, depth: int = 2) -> Sketch:
+    """Count what ``grams`` finds in the texts of ``docs`` in a count-min sketch
+    of ``depth`` rows; a gram's estimate is its smallest counter.
 
     Every task counts its own grams and passes on the counters it touched;
     adding them up merges the sketches. Only one bit per counter, whether it
@@ -112,8 +117,8 @@ def repeated_windows(docs: DataFrame, grams: Callable[[str], np.ndarray], bits:
 
         size = 0
         for batch in batches:
-            for text in batch.column(0):
-                if (t := text.as_py()) and len(g := grams(t)):
+            for g in grams(batch.column(0)):
+                if len(g):
                     held.append(g)
                     size += len(g)
                     if size > GATHERED:
