@@ -77,8 +77,8 @@ class ObservationStore:
         """All stored rows; the declared schema also reads a store without rows."""
         return self.spark.read.schema(self._schema()).parquet(self.path).select(*self.columns)
 
-    def keys(self) -> DataFrame | None:
-        return self.read().select(*KEY) if self.exists() else None
+    def keys(self, key: Sequence[str] = KEY) -> DataFrame | None:
+        return self.read().select(*key) if self.exists() else None
 
     def _keys_in_reach(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         """Stored keys that incoming ``rows`` could collide with.
@@ -91,7 +91,7 @@ class ObservationStore:
         if span["lo"] is None:
             return stored.limit(0)
         stored = stored.filter(F.col("timestamp").between(F.lit(span["lo"]), F.lit(span["hi"])))
-        return stored.join(rows.select("metric").distinct(), "metric", "left_semi").select(*KEY)
+        return stored.join(rows.select("metric").distinct(), "metric", "left_semi")
 
     def append(self, rows: DataFrame, order: Sequence[str], batch_col: str | None = None,
                key: Sequence[str] = KEY) -> AppendResult:
@@ -102,7 +102,7 @@ class ObservationStore:
         """
         checkpoint_root(self.spark)
         candidates = first_per_key(rows, key, order)
-        stored = self.keys()
+        stored = self.keys(key)
         if stored is not None:
             stored = self._keys_in_reach(rows, stored)
             # Required key columns are never null; the others match null-safely.

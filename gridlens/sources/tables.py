@@ -104,6 +104,7 @@ SCHEMAS = {
     "indicator_payloads": INDICATOR_PAYLOADS,
     "commodity_payloads": COMMODITY_PAYLOADS,
     "grid_readings": GRID_READINGS,
+    "grids": "grid_id bigint, grid_name string, country_code string, region string",
     "scenarios": SCENARIOS,
 }
 
