@@ -46,6 +46,9 @@ RUN = 200_000
 #: Where a suffix stands: document, hash of its text, first window, windows.
 PLACE = np.dtype([("id", "<i8"), ("mark", "<i8"), ("at", "<i4"), ("n", "<i4")])
 PLACE_DDL = "id bigint, mark bigint, at int, n int"
+#: A place with, for a suffix that goes on to the next sort, its text and its
+#: further places under the same id.
+FOUND_DDL = f"{PLACE_DDL}, text binary, others binary"
 
 
 def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -170,12 +173,12 @@ def _split(suffixes: DataFrame, produce: Callable[[pa.RecordBatch], Iterator[tup
 
 def _settle(runs: DataFrame, keep_first: bool) -> DataFrame:
     """Merge the runs of every range: places of suffixes that a smaller id has
-    too and, if ``keep_first``, each different suffix with its smallest place
-    (``text`` is null for the former)."""
+    too and, if ``keep_first``, each different suffix with all its places under
+    the smallest id (``text`` is null for the former)."""
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         places = [np.frombuffer(p, PLACE).tolist() for p in rows["places"]]
         sources = [decoded(*r) for r in zip(rows["shared"], rows["lengths"], rows["rests"])]
-        used, texts, out = [0] * len(sources), [], []
+        used, texts, others, out = [0] * len(sources), [], [], []
         same: list[tuple] = []
         last = b""
 
@@ -183,9 +186,11 @@ def _settle(runs: DataFrame, keep_first: bool) -> DataFrame:
             least = min(same)
             if keep_first:
                 texts.append(last)
+                others.append(np.array([p for p in same if p[0] == least[0] and p != least], PLACE).tobytes())
                 out.append(least)
             later = [p for p in same if p[0] != least[0]]
             texts.extend([None] * len(later))
+            others.extend([None] * len(later))
             out.extend(later)
 
         for text, shared, run in merged(sources):
@@ -199,16 +204,18 @@ def _settle(runs: DataFrame, keep_first: bool) -> DataFrame:
             close()
         found = pd.DataFrame(np.array(out, PLACE))
         found["text"] = pd.Series(texts, dtype=object)
+        found["others"] = pd.Series(others, dtype=object)
         return found
 
-    return runs.where("part is not null").groupBy("part").applyInPandas(merge, f"{PLACE_DDL}, text binary")
+    return runs.where("part is not null").groupBy("part").applyInPandas(merge, FOUND_DDL)
 
 
 def _sorted(suffixes: DataFrame, produce: Callable[[pa.RecordBatch], Iterator[tuple[bytes, tuple]]],
             keep_first: bool, sample: int = 2000) -> DataFrame:
     """Sort what ``produce`` makes of ``suffixes``: the places of suffixes that
     a document with a smaller id has too, and with ``keep_first`` also each
-    different suffix, with its ``text``, at its first place.
+    different suffix, with its ``text``, at its first place and the ``others``
+    under the same id.
 
     The borders between ranges are quantiles of the suffixes of about
     ``sample`` rows, each cut to 40 bytes.
@@ -234,9 +241,9 @@ def _sorted(suffixes: DataFrame, produce: Callable[[pa.RecordBatch], Iterator[tu
             for packed in batch.column(0):
                 place = np.frombuffer(packed.as_py(), PLACE)
                 yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(place[c])) for c in PLACE.names] + [
-                    pa.nulls(len(place), pa.binary())], [*PLACE.names, "text"])
+                    pa.nulls(len(place), pa.binary())] * 2, [*PLACE.names, "text", "others"])
 
-    settled = runs.where("part is null").select("places").mapInArrow(unpacked, f"{PLACE_DDL}, text binary")
+    settled = runs.where("part is null").select("places").mapInArrow(unpacked, FOUND_DDL)
     places = written(_settle(runs, keep_first).union(settled), "suffix-places")
     delete_runs()
     return places
@@ -300,18 +307,24 @@ def repeated_places(docs: DataFrame, window: int) -> DataFrame:
     again = context.broadcast(repeated_windows(different, long_grams, bits, depth=1))
 
     def single(batch: pa.RecordBatch) -> Iterator[tuple[bytes, tuple]]:
-        """Suffixes of one window each, where different pieces share a gram."""
+        """Suffixes of one window each, where different pieces share a gram, at
+        every place of their piece."""
         if not batch.num_rows:
             return
         raw, begins, at, keys = joined_keys(batch.column("text"))
         at = at[again.value.repeated(keys)]
         piece = np.searchsorted(begins, at, "right") - 1
         ids, marks, starts = (batch.column(c).to_numpy()[piece] for c in ("id", "mark", "at"))
-        for i, mark, start, a in zip(ids.tolist(), marks.tolist(), (starts + at - begins[piece]).tolist(), at.tolist()):
-            yield raw[a:a + window], (i, mark, start, 1)
+        offsets = at - begins[piece]
+        others = {p: np.frombuffer(o, PLACE).tolist() for p, o in enumerate(batch.column("others").to_pylist()) if o}
+        for i, mark, start, a, p, offset in zip(*(x.tolist() for x in (ids, marks, starts + offsets, at, piece, offsets))):
+            text = raw[a:a + window]
+            yield text, (i, mark, start, 1)
+            for other, other_mark, begin, _ in others.get(p, ()):
+                yield text, (other, other_mark, begin + offset, 1)
 
     fine = _sorted(different, single, keep_first=False)
-    return coarse.where("text is null").drop("text").union(fine.drop("text"))
+    return coarse.where("text is null").drop("text", "others").union(fine.drop("text", "others"))
 
 
 def _cut(text: Column, places: Column, window: int) -> Column:

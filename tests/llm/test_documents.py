@@ -98,8 +98,7 @@ def test_repeated_passages(docs, texts, window):
     assert ordered(map(tuple, got.collect())) == ordered(want)
 
 
-@pytest.mark.parametrize("window", [30, 50])
-def test_repeated_bytes(docs, texts, window):
+def assert_bytes_as_counted(docs, texts, window):
     first = {}
     for doc, text in texts:
         raw = (text or "").encode()
@@ -115,6 +114,23 @@ def test_repeated_bytes(docs, texts, window):
     assert ordered((*r[:4], bytes(r[4])) for r in got.collect()) == ordered(want)
 
 
+@pytest.mark.parametrize("window", [30, 50])
+def test_repeated_bytes(docs, texts, window):
+    assert_bytes_as_counted(docs, texts, window)
+
+
+def test_repeated_bytes_go_from_every_place_in_a_document(spark):
+    """Made-up documents that repeat a passage of which an earlier one has a part."""
+    rng = random.Random(4)
+    noise = lambda n: "".join(rng.choices("abcdefghijklmnop ", k=n))
+    rows = []
+    for i in range(20):
+        passage = noise(300)
+        rows.append((i, noise(80) + passage[rng.randrange(60):-rng.randrange(1, 60)] + noise(80)))
+        rows.append((100 + i, "".join(noise(70) + passage for _ in range(3))))
+    assert_bytes_as_counted(spark.createDataFrame(rows, "doc_id long, text string"), rows, 50)
+
+
 def test_loser_tree_merges_sorted_runs():
     rng = random.Random(1)
     runs = [sorted(bytes(rng.choices(b"ab", k=rng.randrange(9))) for _ in range(rng.randrange(40))) for _ in range(5)]
