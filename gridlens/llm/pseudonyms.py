@@ -13,7 +13,7 @@ the key.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import cache, lru_cache
 from hashlib import blake2b
@@ -84,6 +84,28 @@ def _card(value: str, key: bytes) -> str | None:
     return _filled(value, f"{body}{_luhn(body)}")
 
 
+def _card_parts(run: str) -> list[tuple[int, int]]:
+    """Where a run of digit groups can hold card numbers, the likeliest first.
+
+    Other numbers can stand before and behind a card number. Part of a run
+    counts only if it is one group or starts like the number of an issuer, so
+    that rows of years and other figures stay as they are.
+    """
+    groups = [m.span() for m in re.finditer(r"\d+", run)]
+    found = []
+    for i, (a, _) in enumerate(groups):
+        size = 0
+        for j in range(i, len(groups)):
+            size += groups[j][1] - groups[j][0]
+            if size > 19:
+                break
+            b = groups[j][1]
+            whole = b - a == len(run)
+            if size >= 13 and (whole or i == j or re.match(r"[3-6]|2[2-7]", run[a:b])):
+                found.append(((16, 15, 14, 13, 19, 18, 17).index(size), a, b))
+    return [(a, b) for _, a, b in sorted(found)]
+
+
 def _account_check(country: str, body: str) -> int:
     return 98 - int("".join(str(int(c, 36)) for c in f"{body}{country}00")) % 97
 
@@ -155,18 +177,22 @@ def _credential(value: str, key: bytes) -> str:
 
 #: Kind, what a text must hold for the search to be worthwhile, pattern, and
 #: the permutation, which returns None for what turns out not to be valid.
+#: What a pattern finds is one value unless PARTS names its kind.
 KINDS: tuple[tuple[str, str, str, Callable[[str, bytes], str | None]], ...] = (
     ("credential", "", r"\bAKIA[0-9A-Z]{16}\b|(?i:\b\w*(?:password|passwd|secret|token|api_?key)\s*[=:]\s*[\"']?)[A-Za-z0-9/+_-]{8,}",
      _credential),
     ("email", "@", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
     ("account", "0-9", r"\b[A-Z]{2}\d{2}[A-Z0-9]{11,30}\b", _account),
     ("phone", "+", r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){1,4}(?!\d)", _phone),
-    ("card", "0-9", r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])", _card),
+    ("card", "0-9", r"(?<![\w.-])\d+(?:[ -]\d+)*(?![\w-])", _card),
     ("social", "0-9", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", _social),
     ("address", "0-9", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)", _address),
     ("date", "0-9", r"(?<![\w./-])(?:\d{4}-\d{1,2}-\d{1,2}|\d{1,2}([./-])\d{1,2}\1\d{4})(?![\w/-])", _date),
 )
 
+#: Where in a match values can lie, in the order in which they are tried.
+PARTS: dict[str, Callable[[str], Iterable[tuple[int, int]]]] = {"card": _card_parts}
+
 
 @cache
 def replacer(key: bytes) -> Callable[[str], tuple[str, int]]:
@@ -181,15 +207,17 @@ def replacer(key: bytes) -> Callable[[str], tuple[str, int]]:
         digits = digit.search(text) is not None
         if not digits and "@" not in text and "=" not in text and ":" not in text:
             return text, 0
-        for _, hint, pattern, change in patterns:
+        for kind, hint, pattern, change in patterns:
             if hint == "0-9" and not digits or hint in ("@", "+") and hint not in text:
                 continue
             for m in pattern.finditer(text):
-                if any(a < m.end() and m.start() < b for a, b, _ in taken):
-                    continue
-                new = change(m[0], key)
-                if new is not None:
-                    taken.append((m.start(), m.end(), new))
+                for start, end in PARTS[kind](m[0]) if kind in PARTS else ((0, len(m[0])),):
+                    start, end = m.start() + start, m.start() + end
+                    if any(a < end and start < b for a, b, _ in taken):
+                        continue
+                    new = change(text[start:end], key)
+                    if new is not None:
+                        taken.append((start, end, new))
         out, at = [], 0
         for a, b, new in sorted(taken):
             out += text[at:a], new

@@ -187,6 +187,19 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert other != new
 
 
+@pytest.mark.parametrize("text", ["4111 1111 1111 1111 123", "4111111111111111 12/27", "no. 12 4111-1111-1111-1111", "77 4111111111111111-123"])
+def test_card_numbers_beside_other_numbers(text):
+    # Card numbers for trials, which no bank gives out.
+    card = re.search(r"4111.?1111.?1111.?1111", text)[0]
+    alone = pseudonyms.replacer(b"k")(card)[0]
+    assert alone != card and pseudonyms.replacer(b"k")(text) == (text.replace(card, alone), 1)
+
+
+def test_rows_of_figures_are_no_cards():
+    years = " ".join(map(str, range(1950, 2030)))
+    assert pseudonyms.replacer(b"k")(years) == (years, 0)
+
+
 def test_feistel_is_a_permutation():
     assert sorted(pseudonyms.permute(v, 7, 11, b"k", "t") for v in range(77)) == list(range(77))
 
