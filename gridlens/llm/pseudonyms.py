@@ -8,6 +8,10 @@ valid card number, a date another date of the same century. The permutation
 depends on the key and the kind only, so equal values stay equal across
 documents, different ones stay different, and nobody can reverse it without
 the key.
+
+Not found are names and postal addresses, dates with month names or two-digit
+years, IPv6 addresses, and phone numbers without a country code that are
+written without an area code or as one row of digits, like any other figure.
 """
 
 from __future__ import annotations
@@ -71,9 +75,9 @@ def _luhn(digits: str) -> int:
 
 
 def _filled(shape: str, digits: str) -> str:
-    """``shape`` with its digits replaced in turn."""
+    """``shape`` with its digits and letters replaced in turn."""
     new = iter(digits)
-    return "".join(next(new) if c.isdigit() else c for c in shape)
+    return "".join(next(new) if c.isalnum() else c for c in shape)
 
 
 def _card(value: str, key: bytes) -> str | None:
@@ -84,6 +88,12 @@ def _card(value: str, key: bytes) -> str | None:
     return _filled(value, f"{body}{_luhn(body)}")
 
 
+def _shorter(run: str) -> list[tuple[int, int]]:
+    """The run and its beginnings up to a gap, the longest first: what follows
+    a value can look like its next group."""
+    return [(0, m.end()) for m in re.finditer(r"[A-Za-z0-9]+", run)][::-1]
+
+
 def _card_parts(run: str) -> list[tuple[int, int]]:
     """Where a run of digit groups can hold card numbers, the likeliest first.
 
@@ -111,19 +121,22 @@ def _account_check(country: str, body: str) -> int:
 
 
 def _account(value: str, key: bytes) -> str | None:
-    country, check, body = value[:2], value[2:4], value[4:]
-    if _account_check(country, body) != int(check):
+    plain = re.sub("[ -]", "", value)
+    country, check, body = plain[:2], plain[2:4], plain[4:]
+    if not 11 <= len(body) <= 30 or _account_check(country, body) != int(check):
         return None
     body = permute_text(body, key, f"account {country}")
-    return f"{country}{_account_check(country, body):02d}{body}"
+    return _filled(value, f"{country}{_account_check(country, body):02d}{body}")
 
 
 def _phone(value: str, key: bytes) -> str | None:
     if not 8 <= sum(c.isdigit() for c in value) <= 15:
         return None
-    country = re.match(r"\+\d{1,3}(?=\D)|\+", value)[0]
+    country = re.match(r"\+\d{1,3}(?=\D)|\+|1(?=\D)|\(?0*", value)[0]
     digits = re.sub(r"\D", "", value[len(country):])
-    return country + _filled(value[len(country):], permute_text(digits, key, f"phone {country}"))
+    # Without a leading zero it is a North American number, with or without +1.
+    plan = "+1" if country in ("", "(", "1") else country.strip("(")
+    return country + _filled(value[len(country):], permute_text(digits, key, f"phone {plan}"))
 
 
 def _social(value: str, key: bytes) -> str | None:
@@ -177,21 +190,33 @@ def _credential(value: str, key: bytes) -> str:
 
 #: Kind, what a text must hold for the search to be worthwhile, pattern, and
 #: the permutation, which returns None for what turns out not to be valid.
-#: What a pattern finds is one value unless PARTS names its kind.
+#: What a pattern finds is one value unless PARTS names its kind. The group
+#: ``run`` of a pattern is looked at from each place where it can begin.
 KINDS: tuple[tuple[str, str, str, Callable[[str, bytes], str | None]], ...] = (
     ("credential", "", r"\bAKIA[0-9A-Z]{16}\b|(?i:\b\w*(?:password|passwd|secret|token|api_?key)\s*[=:]\s*[\"']?)[A-Za-z0-9/+_-]{8,}",
      _credential),
     ("email", "@", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
-    ("account", "0-9", r"\b[A-Z]{2}\d{2}[A-Z0-9]{11,30}\b", _account),
-    ("phone", "+", r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){1,4}(?!\d)", _phone),
+    ("account", "0-9", r"\b(?=(?P<run>[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?:[ -][A-Z0-9]{4}){2,7}(?:[ -][A-Z0-9]{1,3})?)\b))",
+     _account),
+    ("phone", "+", r"(?=(?P<run>\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){1,4}(?!\d)))",
+     _phone),
+    # Phone numbers whose groups no card number has come before cards, others last.
+    ("grouped phone", "0-9", r"(?:(?<![\w.+/-])(?=\d)|(?=\())(?:"
+     r"(?:1[ .-])?(?:\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|\d{3}(?P<gap>[.-])\d{3}(?P=gap)\d{4}|[2-9]\d\d[ ./-][2-9]\d\d[ .-]\d{4})"
+     r"|0[1-9](?:[ .-]\d\d){4}(?![ .-]\d\d(?!\d)))(?![\w-])", _phone),
     ("card", "0-9", r"(?<![\w.-])\d+(?:[ -]\d+)*(?![\w-])", _card),
     ("social", "0-9", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", _social),
     ("address", "0-9", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)", _address),
-    ("date", "0-9", r"(?<![\w./-])(?:\d{4}-\d{1,2}-\d{1,2}|\d{1,2}([./-])\d{1,2}\1\d{4})(?![\w/-])", _date),
+    ("date", "0-9", r"(?<![\w./-])(?:\d{4}([./-])\d{1,2}\1\d{1,2}|\d{1,2}([./-])\d{1,2}\2\d{4})(?:(?![\w/-])|(?=[Tt]\d))", _date),
+    ("national phone", "0-9", r"(?:(?<![\w.+/-])(?=\d)|(?=\())(?=(?P<run>(?:"
+     r"00[1-9]\d{0,2}[ .-]\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){1,4}"
+     r"|0[1-9][ -]\d{4}[ -]?\d{4}"
+     r"|(?:\(0[1-9]\d{0,3}\)|0[1-9]\d{1,3})(?: ?[/-] ?| )[1-9]\d{2,7}(?:[ -]\d{2,5}){0,2})(?![\w-])))", _phone),
 )
 
 #: Where in a match values can lie, in the order in which they are tried.
-PARTS: dict[str, Callable[[str], Iterable[tuple[int, int]]]] = {"card": _card_parts}
+PARTS: dict[str, Callable[[str], Iterable[tuple[int, int]]]] = {
+    "account": _shorter, "phone": _shorter, "card": _card_parts, "national phone": _shorter}
 
 
 @cache
@@ -211,7 +236,8 @@ def replacer(key: bytes) -> Callable[[str], tuple[str, int]]:
             if hint == "0-9" and not digits or hint in ("@", "+") and hint not in text:
                 continue
             for m in pattern.finditer(text):
-                for start, end in PARTS[kind](m[0]) if kind in PARTS else ((0, len(m[0])),):
+                found = m["run"] if "run" in pattern.groupindex else m[0]
+                for start, end in PARTS[kind](found) if kind in PARTS else ((0, len(found)),):
                     start, end = m.start() + start, m.start() + end
                     if any(a < end and start < b for a, b, _ in taken):
                         continue

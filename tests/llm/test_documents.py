@@ -195,6 +195,28 @@ def test_card_numbers_beside_other_numbers(text):
     assert alone != card and pseudonyms.replacer(b"k")(text) == (text.replace(card, alone), 1)
 
 
+@pytest.mark.parametrize("value", [
+    "(415) 555-2671", "415-555-2671", "415.555.2671", "1 415 555 2671", "030 1234567", "(0171) 123 45 67", "0171/1234567", "01 23 45 67 89",
+    "020 7946 0958", "0049 30 1234567", "+14155552671", "DE89 3704 0044 0532 0130 00", "BE68 5390 0754 7034", "2024/03/05", "2024.03.05", "2024-03-05"])
+def test_spellings(value):
+    # Values made up for this test, or examples that belong to nobody.
+    replace = pseudonyms.replacer(b"k")
+    new, n = replace(value)
+    assert n == 1 and new != value and re.sub(r"\w", "x", new) == re.sub(r"\w", "x", value)
+    for text in ("see {}.", "({}), then", "{} EUR 5", "{} 4111 1111 1111 1111"):
+        assert replace(text.format(value))[0].startswith(text.format(new)[:text.index("{") + len(new)])
+    assert "1111 1111" not in replace(f"{value} 4111 1111 1111 1111")[0]
+
+
+def test_values_in_other_spellings_stay_linked():
+    # Examples that belong to nobody.
+    replace = pseudonyms.replacer(b"k")
+    assert replace("DE89 3704 0044 0532 0130 00")[0].replace(" ", "") == replace("DE89370400440532013000")[0]
+    assert replace("+1 415 555 2671")[0] == "+1 " + replace("415 555 2671")[0]
+    day = replace("2024-03-05")[0]
+    assert replace("2024-03-05T10:00") == (f"{day}T10:00", 1) and replace("2024/03/05")[0] == day.replace("-", "/")
+
+
 def test_rows_of_figures_are_no_cards():
     years = " ".join(map(str, range(1950, 2030)))
     assert pseudonyms.replacer(b"k")(years) == (years, 0)
