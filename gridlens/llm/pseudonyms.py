@@ -167,7 +167,10 @@ def _date(value: str, key: bytes) -> str | None:
             continue
         first = date(max(1, year // 100 * 100), 1, 1).toordinal()
         last = date(year // 100 * 100 + 99, 12, 31).toordinal()
-        new = date.fromordinal(first + permute(given.toordinal() - first, 1, last - first + 1, key, f"date {first}"))
+        day = permute(given.toordinal() - first, 192, 192, key, f"date {first}")
+        while day > last - first:  # 192 * 192 is a little more than a century's days
+            day = permute(day, 192, 192, key, f"date {first}")
+        new = date.fromordinal(first + day)
         if new == given:
             return None
         parts = dict(zip(order, (f"{new.year:04d}", f"{new.month:02d}", f"{new.day:02d}")))

@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -222,6 +223,13 @@ def test_rows_of_figures_are_no_cards():
     assert pseudonyms.replacer(b"k")(years) == (years, 0)
 
 
+def test_dates_move_by_different_numbers_of_days():
+    days = [date(1999, 1, 1) + timedelta(n) for n in range(365)]
+    new = [date.fromisoformat(pseudonyms._date(d.isoformat(), b"k") or d.isoformat()) for d in days]
+    assert len(set(new)) == 365 and all(d.year // 100 == 19 for d in new)
+    assert len({b - a for a, b in zip(days, new)}) > 300
+
+
 def test_feistel_is_a_permutation():
     assert sorted(pseudonyms.permute(v, 7, 11, b"k", "t") for v in range(77)) == list(range(77))
 
