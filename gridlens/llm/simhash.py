@@ -102,6 +102,18 @@ def close_pairs(distinct: DataFrame, distance: int = 2, short_list: int = 128) -
     return links.union(rows.select(F.explode("all").alias("a"), "b").where("a <> b"))
 
 
+def _grouped(docs: DataFrame, shingle_words: int, distance: int, *more: Column) -> DataFrame:
+    """(doc_id, *more, f, component, component_id) for every document;
+    ``component`` tells groups apart even where they share their smallest id."""
+    prints = written(docs.select("doc_id", *more, fingerprints(F.col("text"), shingle_words).alias("f")), "fingerprints")
+    first = prints.groupBy("f").agg(F.min("doc_id").alias("first"))
+    found = connected_components(close_pairs(first.select("f"), distance), "simhash-components")
+    member = first.join(found.withColumnRenamed("node", "f"), "f", "left").select(
+        "f", "first", F.coalesce("component", "f").alias("component"))
+    smallest = member.groupBy("component").agg(F.min("first").alias("component_id"))
+    return prints.join(member.join(smallest, "component").select("f", "component", "component_id"), "f")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every document.
 
@@ -112,20 +124,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2)
     no document of a fingerprint has an id, its component is null. Repeated
     rows count as one document.
     """
-    prints = written(docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("f")), "fingerprints")
-    first = prints.groupBy("f").agg(F.min("doc_id").alias("first"))
-    found = connected_components(close_pairs(first.select("f"), distance), "simhash-components")
-    member = first.join(found.withColumnRenamed("node", "f"), "f", "left").select(
-        "f", "first", F.coalesce("component", "f").alias("component"))
-    smallest = member.groupBy("component").agg(F.min("first").alias("component_id"))
-    answer = member.join(smallest, "component").select("f", "component_id")
-    return prints.join(answer, "f").select(
+    return _grouped(docs, shingle_words, distance).select(
         "doc_id", F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_representatives(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest
-    id, with all its columns. Rows without an id are kept."""
-    groups = near_duplicates(docs, shingle_words, distance)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates, one with the smallest id, with
+    all its columns. Different texts under one id are judged apart. Rows without
+    an id are kept."""
+    mark = F.xxhash64("text").alias("__mark")
+    groups = _grouped(docs, shingle_words, distance, mark).where("doc_id is not null")
+    texts = groups.groupBy("doc_id", "__mark").agg(F.count("*").alias("n"), F.first("component").alias("component"))
+    texts = written(texts, "simhash-texts")
+    first = texts.groupBy("component").agg(F.min(F.struct("doc_id", "__mark")).alias("f")).select("f.*", F.lit(True).alias("leads"))
+    others = texts.join(first, ["doc_id", "__mark"], "left").where("leads is null or n > 1")
+    others = written(others.select(F.col("doc_id").alias("__id"), "__mark", F.col("leads").isNotNull().alias("leads")), "simhash-copies")
+    marked = docs.withColumn("__text_mark", mark)
+    same = (F.col("doc_id") == F.col("__id")) & (F.col("__text_mark") == F.col("__mark"))
+    kept = marked.join(others, same, "left_anti")
+    repeated = others.where("leads")
+    if not repeated.isEmpty():  # of equal rows that lead a group, one stays
+        kept = kept.union(marked.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "__text_mark"]))
+    return kept.select(docs.columns)

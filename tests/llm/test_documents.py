@@ -74,6 +74,14 @@ def test_fingerprint_groups(docs, texts):
     assert got == {(i, f"{f:016x}", least[found[f]]) for (i, _), f in prints.items() if i is not None}
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    a, b, c = ("".join(f"{x}{i} " for i in range(40)) for x in "abc")
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (4, c), (None, a), (None, a)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.keep_representatives(table)
+    assert ordered(map(tuple, kept.collect())) == ordered([(1, a), (2, b), (3, c), (None, a), (None, a)])
+
+
 @pytest.mark.parametrize("distance", [1, 2])
 @pytest.mark.parametrize("short_list", [3, 1000])
 def test_crowded_posting_lists_lose_no_link(spark, distance, short_list):
