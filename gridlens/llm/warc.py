@@ -35,10 +35,12 @@ def write_archives(pages: DataFrame, path: str, least: int = 100, date: str = "1
     html = F.coalesce("html", F.lit(""))
     digest = pages.select("page_id", F.sha2(html, 256).alias("d"), F.octet_length(html).alias("n")).where(F.col("n") >= least)
     first = digest.groupBy("d").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = digest.select("page_id", "d").join(first, "d").where("page_id <> first").select("page_id", "first").distinct()
-    copies = written(copies.withColumnRenamed("page_id", "copy"), "page-copies")
+    copies = digest.select("page_id", "d").join(first, "d").where("page_id <> first").select("page_id", "d", "first").distinct()
+    copies = written(copies.withColumnsRenamed({"page_id": "copy", "d": "copied"}), "page-copies")
 
-    rows = pages.select("page_id", "url", html.alias("html")).join(copies, F.col("page_id") == F.col("copy"), "left")
+    # An id can occur with several payloads, of which only some are copies.
+    rows = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("d")).join(
+        copies, (F.col("page_id") == F.col("copy")) & (F.col("d") == F.col("copied")), "left")
     revisit = F.col("first").isNotNull()
     payload = F.when(revisit, "").otherwise(F.col("html"))
     header = F.concat(
@@ -46,7 +48,7 @@ def write_archives(pages: DataFrame, path: str, least: int = 100, date: str = "1
         F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "),
         F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]", "%20"),
-        F.lit("\r\nWARC-Payload-Digest: sha256:"), F.sha2("html", 256),
+        F.lit("\r\nWARC-Payload-Digest: sha256:"), F.col("d"),
         F.lit("\r\nPayload-Length: "), F.octet_length("html").cast("string"),
         F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(payload).cast("string"), F.lit(END))

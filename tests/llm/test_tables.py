@@ -25,6 +25,14 @@ def test_archives_round_trip(spark):
             assert bytes(got[page].payload).decode() == (html or "")
 
 
+def test_archives_keep_every_payload_of_an_id(spark):
+    rows = [(1, "u", "a" * 200), (2, "u", "a" * 200), (2, "u", "b" * 200)]
+    path = new_work_dir(spark, "archives-test")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    got = {(r.page_id, r.record_type, bytes(r.payload).decode()) for r in warc.read_archives(spark, path).collect()}
+    assert got == {(1, "response", "a" * 200), (2, "revisit", ""), (2, "response", "b" * 200)}
+
+
 def test_vector_links(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(40, 16))
