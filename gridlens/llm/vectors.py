@@ -93,7 +93,7 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def near_duplicates(table: DataFrame, least: float = 0.9, sample: int = 20_000, reach: float = 0.6) -> DataFrame:
+def near_duplicates(table: DataFrame, least: float = 0.9, sample: int = 20_000, reach: float = 1.0) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``table``
     (vec_id, embedding).
 
@@ -105,9 +105,9 @@ def near_duplicates(table: DataFrame, least: float = 0.9, sample: int = 20_000,
 
     The quantiser is fitted on about ``sample`` different vectors drawn by
     hash. ``reach`` is how far across a list's border partners are looked for,
-    as a share of the largest possible distance: 1 misses nothing; at 0.6 a
-    partner is missed only where over half of the difference between the two
-    vectors points straight across a border.
+    as a share of the largest possible distance: 1 misses nothing; less is
+    quicker, but a vector misses partners where more than that share of the
+    difference between the two points straight across a border.
     """
     spark = table.sparkSession
     sound = F.expr("size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) "

@@ -33,6 +33,15 @@ def test_archives_keep_every_payload_of_an_id(spark):
     assert got == {(1, "response", "a" * 200), (2, "revisit", ""), (2, "response", "b" * 200)}
 
 
+def test_vector_links_count_at_both_ends(spark):
+    """On a circle all differences point straight across the lists' borders."""
+    angle = np.random.default_rng(6).uniform(0, 2 * np.pi, 400)
+    x = np.stack([np.cos(angle), np.sin(angle)], axis=1)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in vectors.near_duplicates(table).collect()}
+    assert [got[i] for i in range(400)] == ((x @ x.T >= 0.9).sum(1) - 1).tolist()
+
+
 def test_vector_links(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(40, 16))
