@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import language_id, packing, piece_bpe, pseudonyms, quality, simhash, substrings, suffixes, vectors, warc
+from gridlens.llm import (conversations, language_id, mixing, packing, piece_bpe, pseudonyms, quality, ranking, simhash, substrings, suffixes,
+                          vectors, warc)
 from gridlens.llm.storage import bound_batches, new_work_dir
 
 
@@ -100,3 +101,19 @@ def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 50-byte strings that earlier ones have."""
     cut = suffixes.remove_repeats(_documents(spark, folder).select("doc_id", "text"))
     return cut.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    return mixing.taken(mixing.mix(_documents(spark, folder))).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark text."""
+    return ranking.best_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """The faults of every conversation, its cheapest repair and a digest of the result."""
+    bound_batches(turns.sparkSession)
+    return conversations.audited_and_repaired(turns)
