@@ -77,7 +77,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, se
     start = F.col("part_start") + F.col("start") + F.col("round") * F.col("source_size")
     words = F.greatest(F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - start))
     served = queued.withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(most - 1)))).withColumn("words", words).where("words > 0 or round = 0")
-    finish = F.when(F.col("words") > 0, F.least(F.lit(1.0), (start + F.col("words")) / F.col("target"))).otherwise(1.0)
+    # Rows that take nothing change no total; they are dealt over all spans.
+    finish = F.when(F.col("words") > 0, F.least(F.lit(1.0), (start + F.col("words")) / F.col("target"))).otherwise(F.col("part") / PARTS)
     served = served.withColumn("finish", finish).withColumn("span", F.floor(F.col("finish") * PARTS))
     spans = served.groupBy(F.col("span").alias("at")).agg(F.sum("words").alias("n"))
     spans = spans.select("at", before("n", Window.orderBy("at")).alias("span_start"))  # at most PARTS + 1 rows
