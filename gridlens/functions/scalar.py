@@ -46,3 +46,9 @@ def utc_month_start(year: str | Column, month: str | Column) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den, null when den is zero or null."""
     return F.try_divide(num, den)
+
+
+def finite(c: str | Column) -> Column:
+    """NaN and infinite values become null."""
+    c = col_(c)
+    return F.when(F.abs(c) < F.lit(float("inf")), c)

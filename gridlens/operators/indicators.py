@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridlens.functions.bands import (
     NIGERIA_AVAILABLE_MW, NIGERIA_INSTALLED_MW, access_tier, correlation_reading, transition_label,
 )
-from gridlens.functions.scalar import round_half_even, safe_ratio, utc_month_start
+from gridlens.functions.scalar import nan_to_null, round_half_even, safe_ratio, utc_month_start
 from gridlens.operators.observations import ARRIVAL
 
 LATEST_COLUMNS = ["country_name", "region", "value", "unit", "source", "quality_flag"]
@@ -322,3 +322,20 @@ def price_regime_shifts(stored: DataFrame, share: float = 0.05) -> DataFrame:
     change = F.col("rolling_mean") / F.col("previous_mean") - 1
     return moved.select("metric", "month", "rolling_mean", "previous_mean", change.alias("change")).filter(
         (F.col("change") > share) | (F.col("change") < -share))
+
+
+def population_without_access(country_years: DataFrame) -> DataFrame:
+    """People without electricity per country and year, and each country's share of all.
+
+    A missing figure is that of the latest earlier year. Aggregates of several countries
+    have no code and are left out; repeated rows count once, with their largest values.
+    """
+    highest = lambda c: F.max(nan_to_null(c)).alias(c)
+    years = country_years.where(F.col("iso_code").isNotNull()).groupBy("iso_code", "year").agg(highest("access_to_electricity"), highest("population"))
+    upto = Window.partitionBy("iso_code").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    latest = lambda c: F.last(c, ignorenulls=True).over(upto)
+    known = years.select("iso_code", "year", latest("access_to_electricity").alias("access_pct"), latest("population").alias("population"))
+    people = known.where("access_pct is not null and population is not null").withColumn("access_pct", F.least("access_pct", F.lit(100.0)))
+    people = people.withColumn("people_without_access", F.col("population") * (100 - F.col("access_pct")) / 100)
+    total = F.sum("people_without_access").over(Window.partitionBy("year"))
+    return people.withColumn("share_pct", safe_ratio(100 * F.col("people_without_access"), total))
