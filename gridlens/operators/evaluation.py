@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,17 +75,17 @@ def attach_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
             .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key))
 
 
-def _auc(scored: DataFrame, score: str, label: str, buckets: int = 4096) -> DataFrame:
+def _auc(scored: DataFrame, score: str, label: str, buckets: int = 1024) -> DataFrame:
     """Probability that a random positive outscores a random negative, ties
     counting one half; null when a class is absent. One row."""
     per_score = scored.groupBy(score).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("_pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).alias("_neg"))
-    # Equal-width buckets over the observed score range.
-    rng = per_score.agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
-    bucket = F.when(width > 0, F.least(F.floor((F.col(score) - F.col("_lo")) / width), F.lit(buckets - 1))).otherwise(0)
-    per_score = attach_single_row(per_score, rng).withColumn("_k", bucket.cast("int"))
+    # Between quantile borders: no bucket is crowded, however the scores lie.
+    borders = sorted(set(per_score.approxQuantile(score, [i / buckets for i in range(1, buckets)], 0.25 / buckets)))
+    inf = float("inf")
+    placed = Bucketizer(splits=[-inf, *borders, inf] if borders else [-inf, 0.0, inf], inputCol=score, outputCol="_k", handleInvalid="keep")
+    per_score = placed.transform(per_score)
     per_bucket = per_score.groupBy("_k").agg(F.sum("_neg").alias("_bneg"))
     prior = F.sum("_bneg").over(Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, -1))
     per_bucket = per_bucket.withColumn("_prior", F.coalesce(prior, F.lit(0)))

@@ -32,9 +32,10 @@ from pyspark.sql import types as T
 from gridlens.operators.observations import KEY, REQUIRED, first_per_key
 from gridlens.session import checkpoint_root
 
-#: Below a store's folder: its schema as JSON, and the name of the partition column.
+#: Below a store's folder: its schema as JSON, and the partition column with what precedes
+#: the metric in it.
 SCHEMA = "_schema"
-FOLDER = "metric_folder"
+FOLDER, PREFIX = "metric_folder", "m-"
 
 
 @dataclass
@@ -74,8 +75,14 @@ class ObservationStore:
         return T.StructType.fromJson(json.loads(text))
 
     def read(self) -> DataFrame:
-        """All stored rows; the declared schema also reads a store without rows."""
-        return self.spark.read.schema(self._schema()).parquet(self.path).select(*self.columns)
+        """All stored rows; the declared schema also reads a store without rows.
+
+        ``metric`` comes from the name of the folder, so a filter on it opens only
+        the folders of those metrics.
+        """
+        schema = T.StructType([*self._schema().fields, T.StructField(FOLDER, T.StringType())])
+        metric = F.substring(FOLDER, len(PREFIX) + 1, 1 << 30).alias("metric")
+        return self.spark.read.schema(schema).parquet(self.path).select(*[metric if c == "metric" else c for c in self.columns])
 
     def keys(self, key: Sequence[str] = KEY) -> DataFrame | None:
         return self.read().select(*key) if self.exists() else None
@@ -87,11 +94,11 @@ class ObservationStore:
         time-clustered files, and only the incoming metrics. An append of one
         day's batches then reads the keys of that day, not of the whole store.
         """
-        span = rows.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+        # Metrics are as few as the store's folders.
+        span = rows.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"), F.collect_set("metric").alias("metrics")).first()
         if span["lo"] is None:
             return stored.limit(0)
-        stored = stored.filter(F.col("timestamp").between(F.lit(span["lo"]), F.lit(span["hi"])))
-        return stored.join(rows.select("metric").distinct(), "metric", "left_semi")
+        return stored.filter(F.col("timestamp").between(F.lit(span["lo"]), F.lit(span["hi"])) & F.col("metric").isin(span["metrics"]))
 
     def append(self, rows: DataFrame, order: Sequence[str], batch_col: str | None = None,
                key: Sequence[str] = KEY) -> AppendResult:
@@ -114,7 +121,7 @@ class ObservationStore:
             schema = new.select(*self.columns).schema.json()
             self.spark.createDataFrame([(schema,)], "value string").coalesce(1).write.mode("overwrite").text(f"{self.path}/{SCHEMA}")
         # The folder name has a prefix: an empty metric would be read as null.
-        (new.select(*self.columns, F.concat(F.lit("m-"), F.col("metric")).alias(FOLDER))
+        (new.select(*self.columns, F.concat(F.lit(PREFIX), F.col("metric")).alias(FOLDER))
             .repartitionByRange("metric", "country_code", "timestamp")
             .sortWithinPartitions("metric", "country_code", "timestamp")
             .write.mode("append").partitionBy(FOLDER).parquet(self.path))

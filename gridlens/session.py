@@ -18,12 +18,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session clock to UTC so calendar functions read UTC fields."""
+    """Pin the session clock to UTC so calendar functions read UTC fields.
+
+    Landed JSON may repeat a key in one object; its last value counts then, instead of the
+    whole body being invalid.
+    """
     if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
         spark.conf.set("spark.sql.session.timeZone", UTC)
+    spark.conf.set(REPEATED_KEYS, "true")
 
 
 def build_session(app_name: str = "gridlens", master: str | None = None,
@@ -38,6 +44,7 @@ def build_session(app_name: str = "gridlens", master: str | None = None,
         builder = builder.master(master)
     builder = (
         builder.config("spark.sql.session.timeZone", UTC)
+        .config(REPEATED_KEYS, "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

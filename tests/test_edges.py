@@ -16,7 +16,7 @@ from gridlens.operators import grid
 from gridlens.operators import indicators as ind
 from gridlens.operators import observations as obs
 from gridlens.operators.store import ObservationStore
-from gridlens.session import new_work_dir
+from gridlens.session import new_work_dir, use_utc
 from gridlens.sources import payloads as pl
 from gridlens.sources.tables import ENERGY_OBSERVATIONS
 
@@ -230,3 +230,25 @@ def test_only_numbers_are_prices_and_frequencies_load_apart(spark):
     df = spark.createDataFrame(rows, "payload_id long, route string, frequency string, requested_at timestamp, body string")
     assert sorted(r.value for r in pl.ingest_oil_prices(df).collect()) == [0.0, 70.0, 79.0, 80.5]
     assert [r.value for r in pl.ingest_oil_prices(df, frequency="monthly").collect()] == [79.0]
+
+
+def test_bodies_with_a_repeated_key_give_their_rows(spark):
+    """The last value of a repeated key counts. Bodies are made up for this test."""
+    use_utc(spark)
+    curve = '{"x": 1, "x": 2, "consumption": [{"type": "D", "type": "R", "values": [{"start_date": "2024-01-01T00:00:00+01:00", "value": 1, "value": 5}]}]}'
+    loads = spark.createDataFrame([(1, T0, "", "", curve)], "payload_id long, requested_at timestamp, start_date string, end_date string, body string")
+    assert [tuple(r) for r in pl.flatten_load_curve(loads).select("value", "type").collect()] == [(5.0, "R")]
+    record = '[{}, [{"countryiso3code": "NGA", "country": {"value": "Nigeria"}, "date": "2020", "value": 1, "value": 7}]]'
+    indicators = spark.createDataFrame([(1, "EG.ELC.ACCS.ZS", T0, record)], "payload_id long, indicator string, requested_at timestamp, body string")
+    assert [r.value for r in pl.flatten_indicator(indicators).collect()] == [7.0]
+    price = '{"response": {"data": [{"period": "2024-03", "product": "EPCBRENT", "value": 1, "value": 80}]}}'
+    prices = spark.createDataFrame([(1, pl.OIL_PRICE_ROUTE, "monthly", T0, price)],
+                                   "payload_id long, route string, frequency string, requested_at timestamp, body string")
+    assert [r.value for r in pl.ingest_oil_prices(prices).collect()] == [80.0]
+
+
+def test_wet_season_of_each_year(spark):
+    use_utc(spark)
+    times = [datetime(2020, 12, 31, 23), datetime(2021, 1, 1), datetime(2021, 7, 1), datetime(2023, 5, 5)]
+    bands = ind.wet_season_bands(spark.createDataFrame([(t,) for t in times], "timestamp timestamp"))
+    assert sorted(map(tuple, bands.collect())) == [("NGA", y, date(y, 6, 1), date(y, 11, 30)) for y in (2020, 2021, 2023)]

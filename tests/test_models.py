@@ -71,3 +71,23 @@ def test_outage_model_auc_law(spark, sf001):
     rule = classifier_metrics(grid.rule_risk(test), "rule_probability").first()["auc"]
     split.unpersist()
     assert ours >= 0.60 and ours >= rule - 0.05
+
+
+def test_scenarios_are_scored_by_the_saved_model(spark, sf0001, tmp_path):
+    # Under another name, so that the small model is not taken for that of the real folder.
+    (tmp_path / "tables").symlink_to(sf0001)
+    sf0001 = str(tmp_path / "tables")
+    labelled = grid_jobs.training_set(spark, sf0001).filter(F.col("outage_24h").isNotNull() & om.complete())
+    model = om.train_outage_model(labelled, n_trees=3)
+    model.write().overwrite().save(grid_jobs.model_dir(spark, sf0001))
+    names = [r[0] for r in grid_jobs.read_table(spark, sf0001, "scenarios").select("scenario_name").orderBy("scenario_name").limit(3).collect()]
+    every = {r.scenario_name: r for r in grid_jobs.score_scenarios(spark, sf0001).collect()}
+    some = {r.scenario_name: r for r in grid_jobs.score_scenarios(spark, sf0001, [*names, "no such scenario"]).collect()}
+    assert some == {n: every[n] for n in names}
+    inputs = {r.scenario_name: r for r in grid_jobs.read_table(spark, sf0001, "scenarios").collect()}
+    for name, r in every.items():
+        missing = any(inputs[name][f] is None or inputs[name][f] != inputs[name][f] for f in grid.FEATURE_COLUMNS)
+        assert (r.probability is None) == missing
+        if not missing:
+            assert r.risk_score == pytest.approx(round(100 * r.probability, 1), abs=0.051)
+            assert r.risk_level == ("critical" if r.risk_score >= 75 else "high" if r.risk_score >= 50 else "moderate" if r.risk_score >= 25 else "low")
