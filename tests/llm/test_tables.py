@@ -55,14 +55,42 @@ def test_vector_links(spark):
         np.minimum.at(label, np.nonzero(close)[0], label[np.nonzero(close)[1]])
     odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] * 16), (904, [])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    got = {r.vec_id: r for r in vectors.near_duplicates(table, reach=1.0).collect()}
+    got = {r.vec_id: r for r in vectors.near_duplicates(table).collect()}
     assert [(got[i].n_links, got[i].component_id) for i in range(400)] == list(zip(close.sum(1).tolist(), label.tolist()))
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd)
-    quick = vectors.near_duplicates(table).agg({"n_links": "sum"}).first()[0]
-    assert 0.9 * close.sum() <= quick <= close.sum()
     assert vectors.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_vector_links_across_many_lists(spark, monkeypatch):
+    """Partners at every cosine from 0.9 on, in lists so short that most pairs are parted."""
+    monkeypatch.setattr(vectors, "LIST", 40)
+    monkeypatch.setattr(vectors, "BLOCK", 100)
+    rng = np.random.default_rng(8)
+    one = rng.normal(size=(2000, 32))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    away = rng.normal(size=one.shape)
+    away -= (away * one).sum(1, keepdims=True) * one
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9, 1, 2000)[:, None]
+    x = np.concatenate([one, cosine * one + np.sqrt(1 - cosine ** 2) * away])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    want = (x @ x.T >= 0.9).sum(1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = np.array([r.n_links for r in vectors.near_duplicates(table).orderBy("vec_id").collect()])
+    assert (got <= want).all() and got.sum() >= 0.97 * want.sum()
+    # Whoever finds a link, it counts for both ends.
+    assert (got[:2000] == got[2000:])[want[:2000] + want[2000:] == 2].all()
+    whole = np.array([r.n_links for r in vectors.near_duplicates(table, probes=10_000).orderBy("vec_id").collect()])
+    assert (whole == want).all()
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(i, [1.0, float(i), 0.0]) for i in range(5)] + [(10, [1.0, 0.01]), (11, [1.0, 0.0]), (12, [0.0, 1.0]), (13, [5.0]), (14, [1e-30]), (15, [1e200, 1e198])]
+    got = {r.vec_id: r for r in vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert [got[i].n_links for i in (10, 11, 12, 13, 14, 15)] == [2, 2, 0, 1, 1, 2]
+    assert got[11].component_id == got[15].component_id == 10 and got[14].component_id == 13
+
+
 def test_pipeline_on_odd_rows(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     columns = docs.columns
