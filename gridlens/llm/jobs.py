@@ -9,6 +9,7 @@ setting ``spark.gridlens.pseudonym.key``.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,12 @@ def tokenizer_file(name: str) -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret behind the pseudonyms. The default serves trials only: who
-    knows the key can reverse them."""
-    return spark.conf.get("spark.gridlens.pseudonym.key", "trial key")
+    """The secret behind the pseudonyms: who knows it can reverse them. Without the setting
+    a random one is drawn for this session, so pseudonyms then differ from session to session."""
+    setting = "spark.gridlens.pseudonym.key"
+    if not spark.conf.get(setting, None):
+        spark.conf.set(setting, secrets.token_hex(32))
+    return spark.conf.get(setting)
 
 
 def near_duplicate_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ written without an area code or as one row of digits, like any other figure.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, insort
 from collections.abc import Callable, Iterable
 from datetime import date
 from functools import cache, lru_cache
@@ -28,6 +29,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+PIECE = 128
 
 
 def permute(value: int, left: int, right: int, key: bytes, kind: str) -> int:
@@ -51,7 +53,9 @@ HEX = ("0123456789", "abcdef", "ABCDEF")
 
 def permute_text(value: str, key: bytes, kind: str, classes: tuple[str, ...] = CLASSES) -> str:
     """Permute digits among digits and letters among letters of the same case;
-    other characters stay where they are."""
+    other characters stay where they are. Long values are permuted in pieces."""
+    if len(value) > PIECE:
+        return "".join(permute_text(value[at:at + PIECE], key, f"{kind} {at}", classes) for at in range(0, len(value), PIECE))
     spots = [(i, c) for i, ch in enumerate(value) for c in classes if ch in c]
     if not spots:
         return value
@@ -191,6 +195,9 @@ def _credential(value: str, key: bytes) -> str:
     return value[:len(value) - len(secret)] + fixed + new
 
 
+#: Characters of an address before its @.
+MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+
 #: Kind, what a text must hold for the search to be worthwhile, pattern, and
 #: the permutation, which returns None for what turns out not to be valid.
 #: What a pattern finds is one value unless PARTS names its kind. The group
@@ -198,7 +205,7 @@ def _credential(value: str, key: bytes) -> str:
 KINDS: tuple[tuple[str, str, str, Callable[[str, bytes], str | None]], ...] = (
     ("credential", "", r"\bAKIA[0-9A-Z]{16}\b|(?i:\b\w*(?:password|passwd|secret|token|api_?key)\s*[=:]\s*[\"']?)[A-Za-z0-9/+_-]{8,}",
      _credential),
-    ("email", "@", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
+    ("email", "@", r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
     ("account", "0-9", r"\b(?=(?P<run>[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?:[ -][A-Z0-9]{4}){2,7}(?:[ -][A-Z0-9]{1,3})?)\b))",
      _account),
     ("phone", "+", r"(?=(?P<run>\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){1,4}(?!\d)))",
@@ -222,6 +229,23 @@ PARTS: dict[str, Callable[[str], Iterable[tuple[int, int]]]] = {
     "account": _shorter, "phone": _shorter, "card": _card_parts, "national phone": _shorter}
 
 
+def _mailbox(text: str, at: int, least: int) -> int:
+    """Where the address whose @ stands at ``at`` begins, not before ``least``. Reading
+    backwards takes no longer than the name is, whatever else the text holds."""
+    start = at
+    while start > least and text[start - 1] in MAILBOX:
+        start -= 1
+    while start < at and not text[start].isalnum():
+        start += 1
+    return start
+
+
+def _free(taken: list[tuple[int, int, str]], start: int, end: int) -> bool:
+    """Whether no value of ``taken``, which is sorted, overlaps start to end."""
+    before = bisect_left(taken, (end,))
+    return before == 0 or taken[before - 1][1] <= start
+
+
 @cache
 def replacer(key: bytes) -> Callable[[str], tuple[str, int]]:
     """A function from a text to its pseudonymised form and the number of
@@ -238,17 +262,25 @@ def replacer(key: bytes) -> Callable[[str], tuple[str, int]]:
         for kind, hint, pattern, change in patterns:
             if hint == "0-9" and not digits or hint in ("@", "+") and hint not in text:
                 continue
+            own: list[tuple[int, int, str]] = []
+            past = 0
             for m in pattern.finditer(text):
-                found = m["run"] if "run" in pattern.groupindex else m[0]
+                first, found = m.start(), m["run"] if "run" in pattern.groupindex else m[0]
+                if kind == "email":
+                    first = _mailbox(text, first, past)
+                    if first == m.start():
+                        continue
+                    found, past = text[first:m.end()], m.end()
                 for start, end in PARTS[kind](found) if kind in PARTS else ((0, len(found)),):
-                    start, end = m.start() + start, m.start() + end
-                    if any(a < end and start < b for a, b, _ in taken):
+                    start, end = first + start, first + end
+                    if not _free(taken, start, end) or not _free(own, start, end):
                         continue
                     new = change(text[start:end], key)
                     if new is not None:
-                        taken.append((start, end, new))
+                        insort(own, (start, end, new))
+            taken = sorted(taken + own)
         out, at = [], 0
-        for a, b, new in sorted(taken):
+        for a, b, new in taken:
             out += text[at:a], new
             at = b
         return "".join([*out, text[at:]]), len(taken)

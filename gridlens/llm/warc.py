@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -21,10 +21,21 @@ from gridlens.llm.storage import written
 
 VERSION = "WARC/1.1\r\n"
 END = "\r\n\r\n"
+#: Characters that stand for themselves in a URL, the percent sign last.
+IN_URLS = ":/?#[]@!$&'()+,;=~%"
 
 
-def write_archives(pages: DataFrame, path: str, least: int = 100, date: str = "1970-01-01T00:00:00Z") -> None:
-    """One record per row of ``pages`` (page_id, url, html) in gzip archives.
+def _uri(url: Column) -> Column:
+    """A URL without blanks, control and non-ASCII characters: these are percent-encoded, so
+    that no header line can be taken for two."""
+    encoded = F.replace(F.url_encode(url), F.lit("+"), F.lit("%20"))
+    for c in IN_URLS:
+        encoded = F.replace(encoded, F.lit(f"%{ord(c):02X}"), F.lit(c))
+    return F.when(url.rlike(r"[^\x21-\x7E]"), encoded).otherwise(url)
+
+
+def write_archives(pages: DataFrame, path: str, least: int = 100, date: str = "1970-01-01T00:00:00Z", compression: str = "gzip") -> None:
+    """One record per row of ``pages`` (page_id, url, html) in archives, compressed as a whole.
 
     The payload is the html in UTF-8, empty for null. Among equal payloads of
     ``least`` bytes or more, the page with the smallest id is a response and
@@ -47,12 +58,12 @@ def write_archives(pages: DataFrame, path: str, least: int = 100, date: str = "1
         F.lit(f"{VERSION}WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "),
-        F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]", "%20"),
+        _uri(F.coalesce("url", F.lit(""))),
         F.lit("\r\nWARC-Payload-Digest: sha256:"), F.col("d"),
         F.lit("\r\nPayload-Length: "), F.octet_length("html").cast("string"),
         F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(payload).cast("string"), F.lit(END))
-    rows.select(F.concat(header, payload)).write.option("lineSep", END).text(path, compression="gzip")
+    rows.select(F.concat(header, payload)).write.option("lineSep", END).text(path, compression=compression)
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
@@ -102,7 +113,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     pieces = _pieces(spark, path)
     head = F.substring_index(F.col("piece").cast("string"), END, 1)
-    named = lambda name: F.regexp_extract(head, rf"(?m)^{name}: *([^\r\n]*)\r?$", 1)
+    named = lambda name: F.regexp_extract(head, rf"(?:^|\r\n){name}: *([^\r\n]*)", 1)
     size = F.octet_length("piece")
     stored = F.expr("try_cast(length as bigint)")
     index = pieces.select("file", "block", "at", size.alias("size"), F.octet_length(head).alias("head"), named("Content-Length").alias("length"))
@@ -117,13 +128,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     true = _reached(found.where("next is not null"))
 
     # Most records are one piece. Those that hold a version line are put together.
-    false = found.join(true, ["file", "offset"], "left_anti")
-    torn = found.join(true, ["file", "offset"], "left_semi").where("size < full").select(
-        "file", F.col("offset").alias("owner"), F.col("next").alias("end"))
-    inner = false.join(torn, "file").where("offset > owner and offset < end").select("file", "block", "at", "offset", "owner")
-    outer = found.join(torn.select("file", F.col("owner").alias("offset"), "owner"), ["file", "offset"]).select(
-        "file", "block", "at", "offset", "owner")
-    parts = written(inner.union(outer), "warc-parts")
+    # A candidate off the chain lies inside the last record of the chain before it.
+    marked = found.join(true.withColumn("real", F.lit(True)), ["file", "offset"], "left")
+    record = F.struct(F.col("offset").alias("owner"), F.col("next").alias("end"), (F.col("size") < F.col("full")).alias("torn"))
+    last = F.last(F.when(F.col("real"), record), ignorenulls=True).over(Window.partitionBy("file").orderBy("offset"))
+    marked = written(marked.withColumn("record", last), "warc-owners")
+    false = marked.where("real is null")
+    parts = marked.where("record.torn and offset < record.end").select("file", "block", "at", "offset", "record.owner")
     skipped = written(false.select("file", "block", "at").union(parts.select("file", "block", "at")).distinct(), "warc-skipped")
     whole = pieces.where(F.length("piece") > 0).join(skipped, ["file", "block", "at"], "left_anti").select("piece")
     joined = pieces.join(parts, ["file", "block", "at"]).groupBy("file", "owner").agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 from datetime import date, timedelta
 
@@ -238,6 +239,26 @@ def test_dates_move_by_different_numbers_of_days():
     assert len({b - a for a, b in zip(days, new)}) > 300
 
 
+@pytest.mark.parametrize("text,n", [
+    ("x" * 1_000_000 + " a@b.example.com", 1), ("x" * 1_000_000 + "@", 0), ("me@mail.example.com, " * 100_000, 100_000), ("a." * 300_000 + "@b.example.com", 1)])
+def test_long_texts_take_linear_time(text, n):
+    # Addresses made up for this test.
+    start = time.monotonic()
+    new, found = pseudonyms.replacer(b"k")(text)
+    assert found == n and len(new) == len(text) and time.monotonic() - start < 10
+
+
+@pytest.mark.parametrize("text,values", [
+    ("a@b@c.example.com", ["b@c.example.com"]), ("-.x.y@c.example.com-z@d.example.org", ["x.y@c.example.com", "z@d.example.org"]), ("@c.example.com", []),
+    ("@c.example.com@d.example.org", ["c.example.com@d.example.org"])])
+def test_where_addresses_begin(text, values):
+    # Addresses made up for this test.
+    want = text
+    for value in values:
+        want = want.replace(value, pseudonyms.replacer(b"k")(value)[0])
+    assert pseudonyms.replacer(b"k")(text) == (want, len(values))
+
+
 def test_feistel_is_a_permutation():
     assert sorted(pseudonyms.permute(v, 7, 11, b"k", "t") for v in range(77)) == list(range(77))
 

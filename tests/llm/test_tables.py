@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from gridlens.llm import vectors, warc
@@ -25,6 +26,24 @@ def test_archives_round_trip(spark):
             assert bytes(got[page].payload).decode() == (html or "")
 
 
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_archives_with_odd_urls_in_many_splits(spark, compression):
+    """URLs and pages made up to look like headers after characters that some take for line ends."""
+    inner = "WARC/1.1\r\nContent-Length: 5\r\n\r\nab"
+    urls = [f"http://x.example/{c}Content-Length: 3" for c in ("\u2028", "\u0085", "\u2029", "\r\n", "é ü", "%41?a=b&c+d")]
+    rows = [(i, urls[i % 6], f"{i} " + inner * (i % 3) + "\u2028Content-Length: 1\r\n" * 20) for i in range(120)]
+    path = new_work_dir(spark, "archives-test")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2), path, compression=compression)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        got = {r.page_id: bytes(r.payload).decode() for r in warc.read_archives(spark, path).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {i: html for i, _, html in rows}
+    assert spark.read.text(path).where(r"value like 'WARC-Target-URI%' and value rlike '[^\\x20-\\x7E\r]'").count() == 0
+
+
 def test_archives_keep_every_payload_of_an_id(spark):
     rows = [(1, "u", "a" * 200), (2, "u", "a" * 200), (2, "u", "b" * 200)]
     path = new_work_dir(spark, "archives-test")
