@@ -134,7 +134,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     last = F.last(F.when(F.col("real"), record), ignorenulls=True).over(Window.partitionBy("file").orderBy("offset"))
     marked = written(marked.withColumn("record", last), "warc-owners")
     false = marked.where("real is null")
-    parts = marked.where("record.torn and offset < record.end").select("file", "block", "at", "offset", "record.owner")
+    # Few records are torn; written, their table is small enough to be sent to the pieces.
+    parts = written(marked.where("record.torn and offset < record.end").select("file", "block", "at", "offset", "record.owner"), "warc-parts")
     skipped = written(false.select("file", "block", "at").union(parts.select("file", "block", "at")).distinct(), "warc-skipped")
     whole = pieces.where(F.length("piece") > 0).join(skipped, ["file", "block", "at"], "left_anti").select("piece")
     joined = pieces.join(parts, ["file", "block", "at"]).groupBy("file", "owner").agg(
