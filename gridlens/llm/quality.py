@@ -124,12 +124,12 @@ def judge(docs: DataFrame, cutoff: float = 40.0, least_rows: int = 60) -> DataFr
 
     ``kept`` is false where a fixed rule fails or the squared Mahalanobis
     distance exceeds ``cutoff`` (chi-squared with four degrees of freedom
-    exceeds 40 less than once in ten million rows). Languages and sources with
-    fewer than ``least_rows`` rows that pass the fixed rules are pooled, first
-    by language, then all together; a pool that is still smaller sets no
-    standard, and its rows are kept. A null language or source is a value like
-    any other; a null or blank text has 0 words and fails. Rows with a null or
-    repeated id are judged one by one.
+    exceeds 40 less than once in ten million rows). Sources with fewer than
+    ``least_rows`` rows that pass the fixed rules are judged with the others of their
+    language, and languages with fewer by an estimate over all passing rows; only if
+    the whole table has fewer, nothing sets a standard and all are kept. A null language
+    or source is a value like any other; a null or blank text has 0 words and fails.
+    Rows with a null or repeated id are judged one by one.
     """
     counted = docs.select("doc_id", "lang", "source", text_counts(F.col("text")).alias("c")).select(
         "doc_id", "lang", "source", "c.*")
@@ -145,12 +145,14 @@ def judge(docs: DataFrame, cutoff: float = 40.0, least_rows: int = 60) -> DataFr
     named = size.join(pooled, "g").select(
         "lang", "source", F.when(F.col("total") >= least_rows, F.col("g")).otherwise("all").alias("g"))
     named = written(named, "quality-groups")
-    enough = named.join(size.select("lang", "source", "n"), [named.lang.eqNullSafe(size.lang), named.source.eqNullSafe(size.source)])
-    enough = enough.groupBy("g").agg(F.sum("n").alias("n")).where(F.col("n") >= least_rows).select("g")
 
     same = [counted.lang.eqNullSafe(named.lang), counted.source.eqNullSafe(named.source)]
-    placed = counted.join(named, same, "left").select(counted["*"], "g")
-    found = robust_estimates(placed.where("not base_failed").join(enough, "g", "left_semi").select("g", "x"))
+    placed = counted.join(named, same, "left").select(counted["*"], F.coalesce("g", F.lit("all")).alias("g"))
+    sound = placed.where("not base_failed")
+    rows = sound.where("g <> 'all'").select("g", "x")
+    if (size.agg(F.sum("n")).first()[0] or 0) >= least_rows:
+        rows = rows.union(sound.select(F.lit("all"), "x"))
+    found = robust_estimates(rows)
     judged = placed.join(found, "g", "left").withColumn("distance", _distance() / F.greatest("scale", F.lit(1.0)))
     return judged.select("doc_id", *COUNTS, "base_failed", "distance",
                          (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)).alias("kept"))

@@ -130,28 +130,28 @@ def _cut(text: Column, spans: Column, window: int) -> Column:
     return cut_all(text, spans)
 
 
-def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
-    """``docs`` with the added column ``cut``: struct(text, n_words, n_removed).
+def remove_repeats(docs: DataFrame, window: int = 35, output: str = "cut") -> DataFrame:
+    """``docs`` with the added column ``output``: struct(text, n_words, n_removed).
 
     Every word covered by a window of ``window`` words that also starts
     anywhere else, in the same document or another, is removed; windows are
     judged on the input. The remaining words are joined by single spaces. A
     null text has no words; texts shorter than a window stay whole. Rows that
     repeat an id or have none are documents of their own, so an exact copy of
-    a row counts as a repetition. An input column ``cut`` is replaced.
+    a row counts as a repetition. An input column of that name is replaced.
     """
     spans = repeated_spans(docs, window).withColumnsRenamed({"id": "__id", "mark": "__mark", "spans": "__spans"})
     match = [docs["doc_id"].cast("long").eqNullSafe(spans["__id"]), F.xxhash64(docs["text"]) == spans["__mark"]]
-    joined = docs.drop("cut").join(spans, match, "left")
-    return joined.withColumn("cut", _cut(F.col("text"), F.col("__spans"), window)).drop("__id", "__mark", "__spans")
+    joined = docs.drop(output).join(spans, match, "left")
+    return joined.withColumn(output, _cut(F.col("text"), F.col("__spans"), window)).drop("__id", "__mark", "__spans")
 
 
 def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """The documents with repeated passages cut from their texts, all other
     columns as they were; ``n_chars``, where it exists, follows the new text. A
     null text stays null; a text with nothing to remove keeps its white space."""
-    cut = remove_repeats(docs, window)
-    text = F.when(F.col("cut.n_removed") > 0, F.col("cut.text")).otherwise(F.col("text"))
+    cut = remove_repeats(docs, window, "__cut")
+    text = F.when(F.col("__cut.n_removed") > 0, F.col("__cut.text")).otherwise(F.col("text"))
     columns = [text.alias("text") if c == "text" else F.length(text).cast(t).alias(c) if c == "n_chars" else F.col(c)
                for c, t in docs.dtypes]
     return cut.select(columns)

@@ -285,6 +285,21 @@ def test_quality_rejects_outliers_of_their_source(spark):
     assert got[300].base_failed and got[301].base_failed and got[302].kept
 
 
+def test_quality_rejects_junk_of_a_rare_language(spark):
+    """Texts made up for this test: too few rows to set a standard of their own."""
+    rng = random.Random(6)
+    plain = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randrange(3, 8))) for _ in range(60))
+    rows = [(i, plain(), "en", "s") for i in range(150)] + [(200 + i, plain().replace(" ", "%%% "), "xx", "s") for i in range(20)]
+    rows += [(300 + i, plain(), "xx", "t") for i in range(20)]
+    got = {r.doc_id: r.kept for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert not any(got[200 + i] for i in range(20)) and all(got[i] for i in (*range(150), *range(300, 320)))
+
+
+def test_cutting_passages_keeps_all_columns(docs):
+    kept = substrings.without_repeats(docs, 12)
+    assert kept.dtypes == docs.dtypes and kept.where("cut <> 1 or spans <> 1").count() == 0
+
+
 def test_languages(spark):
     """Two made-up languages with different letters; held-out rows are right."""
     rng = random.Random(3)
