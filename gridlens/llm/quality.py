@@ -77,6 +77,8 @@ FEATURES = {
 }
 D = len(FEATURES)
 PAIRS = list(combinations_with_replacement(range(D), 2))
+#: Estimates that may be sent to all tasks, some 25 MB; more are joined by group.
+MOST_SENT = 100_000
 #: Median of the chi-squared distribution with four degrees of freedom.
 CHI2_MEDIAN = 3.3567
 
@@ -108,14 +110,16 @@ def robust_estimates(rows: DataFrame, core: float = 0.75, steps: int = 4) -> Dat
     width = [F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) if i == j else F.lit(0.0) for i, j in PAIRS]
     now = written(middle.select("g", F.array(*(F.col(f"q{i}")[1] for i in range(D))).alias("centre"),
                                 _precision(F.array(*width)).alias("precision")), "quality-estimates")
+    # One short row per group: sent to all tasks, so that no large group meets in one.
+    sent = F.broadcast if now.count() <= MOST_SENT else lambda table: table
     for _ in range(steps):
-        placed = rows.join(now, "g").select("g", "x", _distance().alias("d"))
+        placed = rows.join(sent(now), "g").select("g", "x", _distance().alias("d"))
         limit = placed.groupBy("g").agg(F.percentile_approx("d", core, 1000).alias("most"))
-        near = rows.join(now.join(limit, "g"), "g").where(_distance() <= F.col("most"))
+        near = rows.join(sent(now.join(limit, "g")), "g").where(_distance() <= F.col("most"))
         moments = near.groupBy("g").agg(F.array(*(F.avg(v) for v in x)).alias("centre"),
                                         F.array(*(F.covar_pop(x[i], x[j]) for i, j in PAIRS)).alias("spread"))
         now = written(moments.select("g", "centre", _precision("spread").alias("precision")), "quality-estimates")
-    scale = rows.join(now, "g").groupBy("g").agg((F.percentile_approx(_distance(), 0.5, 1000) / CHI2_MEDIAN).alias("scale"))
+    scale = rows.join(sent(now), "g").groupBy("g").agg((F.percentile_approx(_distance(), 0.5, 1000) / CHI2_MEDIAN).alias("scale"))
     return now.join(scale, "g")
 
 
@@ -152,7 +156,9 @@ def judge(docs: DataFrame, cutoff: float = 40.0, least_rows: int = 60) -> DataFr
     rows = sound.where("g <> 'all'").select("g", "x")
     if (size.agg(F.sum("n")).first()[0] or 0) >= least_rows:
         rows = rows.union(sound.select(F.lit("all"), "x"))
-    found = robust_estimates(rows)
+    found = written(robust_estimates(rows), "quality-estimates")
+    if found.count() <= MOST_SENT:
+        found = F.broadcast(found)
     judged = placed.join(found, "g", "left").withColumn("distance", _distance() / F.greatest("scale", F.lit(1.0)))
     return judged.select("doc_id", *COUNTS, "base_failed", "distance",
                          (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)).alias("kept"))
