@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.storage import written, written_for_now
+from gridlens.llm.storage import written
 from gridlens.llm.substrings import covered
 from gridlens.llm.windows import each_text, repeated_windows, sketch_bits, window_keys
 
@@ -49,6 +49,9 @@ PLACE_DDL = "id bigint, mark bigint, at int, n int"
 #: A place with, for a suffix that goes on to the next sort, its text and its
 #: further places under the same id.
 FOUND_DDL = f"{PLACE_DDL}, text binary, others binary"
+#: A front-coded run of one range, with the places of its suffixes.
+RUN_COLUMNS = ["part", "shared", "lengths", "rests", "places"]
+RUN_DDL = "part int, shared binary, lengths binary, rests binary, places binary"
 
 
 def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -123,26 +126,23 @@ def merged(runs: list[Iterator[tuple[bytes, int]]]) -> Iterator[tuple[bytes, int
             at //= 2
 
 
-def _split(suffixes: DataFrame, produce: Callable[[pa.RecordBatch], Iterator[tuple[bytes, tuple]]], borders: list[bytes]) -> DataFrame:
-    """Sort the suffixes of each task into runs.
+def _runs_of_pieces(produce: Callable[[pa.RecordBatch], Iterator[tuple[bytes, tuple]]], borders: list[bytes]) -> Callable:
+    """Sort the suffixes of a task, which differ in length, into runs.
 
     A suffix that occurs again in the same run, with a greater id, is settled
-    at once: its place is returned with a null ``part``. Only the places in
-    the document with the smallest id travel with the run, so that even the
-    most common suffix travels for one document of each run.
+    at once. Only the places in the document with the smallest id travel with
+    the run, so that even the most common suffix travels for one document of
+    each run. Settled places travel in rows of their own, with a negative part.
     """
-    schema = pa.schema([("part", pa.int32()), ("shared", pa.binary()), ("lengths", pa.binary()), ("rests", pa.binary()),
-                        ("places", pa.binary())])
-
     def flushed(first: dict[bytes, list[tuple]], done: list[tuple]) -> pa.RecordBatch:
         texts = sorted(first)
         cut = [0, *(bisect_right(texts, b) for b in borders), len(texts)]
-        rows: list[tuple] = [(None, None, None, None, np.array(done, PLACE).tobytes())] if done else []
+        rows = [_settled_row(np.array(done, PLACE), len(cut))] if done else []
         for part, (a, b) in enumerate(zip(cut, cut[1:])):
             if a < b:
                 each = [(t, p) for t in texts[a:b] for p in first[t]]
                 rows.append((part, *front_coded([t for t, _ in each]), np.array([p for _, p in each], PLACE).tobytes()))
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+        return _run_rows(rows)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first: dict[bytes, list[tuple]] = {}
@@ -168,85 +168,149 @@ def _split(suffixes: DataFrame, produce: Callable[[pa.RecordBatch], Iterator[tup
         if first:
             yield flushed(first, done)
 
-    return suffixes.mapInArrow(runs, "part int, shared binary, lengths binary, rests binary, places binary")
+    return runs
+
+
+def _runs_of_windows(produce: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]], borders: list[bytes]) -> Callable:
+    """As :func:`_runs_of_pieces` for suffixes of one length, which come as a
+    byte matrix with their places: whole runs are sorted and front-coded at once."""
+    def flushed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        raw, places = (np.concatenate(x) for x in zip(*held))
+        width = raw.shape[1]
+        texts = np.ascontiguousarray(raw).view(f"S{width}").ravel()
+        order = np.argsort(places["id"], kind="stable")
+        order = order[np.argsort(texts[order], kind="stable")]
+        texts, places = texts[order], places[order]
+        new = np.concatenate([[True], texts[1:] != texts[:-1]])
+        later = places["id"] > places["id"][new][np.cumsum(new) - 1]
+        done, texts, places = places[later], texts[~later], places[~later]
+        cut = [0, *np.searchsorted(texts, np.array(borders, texts.dtype), "right").tolist(), len(texts)]
+        raw = texts.view(np.uint8).reshape(-1, width)
+        differ = raw[1:] != raw[:-1]
+        shared = np.concatenate([[0], np.where(differ.any(axis=1), differ.argmax(axis=1), width)])
+        shared[[a for a in cut if a < len(texts)]] = 0
+        rests = raw[np.arange(width) >= shared[:, None]].tobytes()
+        ends = np.concatenate([[0], np.cumsum(width - shared)])
+        rows = [_settled_row(done, len(cut))] if len(done) else []
+        for part, (a, b) in enumerate(zip(cut, cut[1:])):
+            if a < b:
+                rows.append((part, shared[a:b].astype("<u2").tobytes(), (width - shared[a:b]).astype("<u2").tobytes(),
+                             rests[ends[a]:ends[b]], places[a:b].tobytes()))
+        return _run_rows(rows)
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        size = 0
+        for batch in batches:
+            for found in produce(batch):
+                held.append(found)
+                size += len(found[1])
+                if size > RUN:
+                    yield flushed(held)
+                    held, size = [], 0
+        if size:
+            yield flushed(held)
+
+    return runs
+
+
+def _settled_row(places: np.ndarray, ranges: int) -> tuple:
+    return -1 - int(places["id"][0]) % ranges, None, None, None, places.tobytes()
+
+
+def _run_rows(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int32(), *[pa.binary()] * 4]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], RUN_COLUMNS)
 
 
-def _settle(runs: DataFrame, keep_first: bool) -> DataFrame:
+def shared_with_smaller(ids: list[int], prefixes: list[int]) -> list[int]:
+    """For each of some sorted texts, the longest prefix that it shares with a
+    text of a smaller id; ``prefixes`` holds each one's with the text before."""
+    def one_way(ids: list[int], prefixes: list[int]) -> list[int]:
+        out: list[int] = []
+        open_: list[tuple[int, int]] = []  # rising ids, each with its prefix with the one below
+        for i, h in zip(ids, prefixes):
+            while open_ and open_[-1][0] >= i:
+                h = min(h, open_.pop()[1])
+            out.append(h if open_ else 0)
+            open_.append((i, h))
+        return out
+
+    back = one_way(ids[::-1], [0, *prefixes[:0:-1]])
+    return list(map(max, one_way(ids, prefixes), back[::-1]))
+
+
+def _settle(runs: DataFrame, window: int, keep_first: bool) -> DataFrame:
     """Merge the runs of every range: places of suffixes that a smaller id has
-    too and, if ``keep_first``, each different suffix with all its places under
-    the smallest id (``text`` is null for the former)."""
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        places = [np.frombuffer(p, PLACE).tolist() for p in rows["places"]]
-        sources = [decoded(*r) for r in zip(rows["shared"], rows["lengths"], rows["rests"])]
-        used, texts, others, out = [0] * len(sources), [], [], []
-        same: list[tuple] = []
-        last = b""
-
-        def close() -> None:
-            least = min(same)
-            if keep_first:
-                texts.append(last)
-                others.append(np.array([p for p in same if p[0] == least[0] and p != least], PLACE).tobytes())
-                out.append(least)
-            later = [p for p in same if p[0] != least[0]]
-            texts.extend([None] * len(later))
-            others.extend([None] * len(later))
-            out.extend(later)
-
-        for text, shared, run in merged(sources):
-            if same and not shared == len(text) == len(last):
-                close()
-                same = []
-            same.append(places[run][used[run]])
-            used[run] += 1
-            last = text
-        if same:
-            close()
-        found = pd.DataFrame(np.array(out, PLACE))
-        found["text"] = pd.Series(texts, dtype=object)
-        found["others"] = pd.Series(others, dtype=object)
-        return found
-
-    return runs.where("part is not null").groupBy("part").applyInPandas(merge, FOUND_DDL)
-
-
-def _sorted(suffixes: DataFrame, produce: Callable[[pa.RecordBatch], Iterator[tuple[bytes, tuple]]],
-            keep_first: bool, sample: int = 2000) -> DataFrame:
-    """Sort what ``produce`` makes of ``suffixes``: the places of suffixes that
-    a document with a smaller id has too, and with ``keep_first`` also each
-    different suffix, with its ``text``, at its first place and the ``others``
-    under the same id.
-
-    The borders between ranges are quantiles of the suffixes of about
-    ``sample`` rows, each cut to 40 bytes.
+    too and, if ``keep_first``, what is left of each different suffix, with all
+    its places under the smallest id (``text`` is null for the former).
+
+    The merge knows the common prefix of neighbours. Windows that lie in one
+    shared with a smaller id are settled by it; only those behind it are left.
     """
-    def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        places = np.concatenate([np.frombuffer(p, PLACE) for p in rows["places"]])
+        if rows["part"].iloc[0] < 0:
+            return pd.DataFrame(places).assign(text=None, others=None)
+        texts, known, source = [], [], []
+        for text, shared, run in merged([decoded(*r) for r in zip(rows["shared"], rows["lengths"], rows["rests"])]):
+            texts.append(text)
+            known.append(shared)
+            source.append(run)
+        # Each run was used up in order, so a stable sort by run finds the places.
+        order = np.empty(len(places), np.int64)
+        order[np.argsort(source, kind="stable")] = np.arange(len(places))
+        places = places[order]
+        size, prefix = np.fromiter(map(len, texts), np.int64, len(texts)), np.array(known)
+        new = np.concatenate([[True], (prefix[1:] < size[1:]) | (size[1:] != size[:-1])])
+        begins, group = np.flatnonzero(new), np.cumsum(new) - 1
+        least = np.minimum.reduceat(places["id"], begins)
+        later = places["id"] > least[group]
+        settled = [places[later]]
+        if not keep_first:
+            return pd.DataFrame(settled[0]).assign(text=None, others=None)
+
+        done = np.zeros(len(begins), np.int64)  # windows settled by a known prefix
+        prefix = prefix[begins]
+        near = prefix >= window
+        near[0] = False
+        linked = np.flatnonzero(near | np.append(near[1:], False))
+        if len(linked):
+            found = shared_with_smaller(least[linked].tolist(), np.where(near, prefix, 0)[linked].tolist())
+            done[linked] = np.maximum(np.array(found) - window + 1, 0)
+        first = places[~later]
+        group = group[~later]
+        settled.append(first[done[group] > 0])
+        settled[1]["n"] = done[group][done[group] > 0]
+        first["at"] += done[group].astype(np.int32)
+        first["n"] -= done[group].astype(np.int32)
+        first, group = first[first["n"] > 0], group[first["n"] > 0]
+        head = np.concatenate([[True], group[1:] != group[:-1]])[:len(group)]
+        ends = np.append(np.flatnonzero(head)[1:], len(group))
+        left = pd.DataFrame(first[head])
+        left["text"] = pd.Series([texts[begins[g]][done[g]:] for g in group[head].tolist()], dtype=object)
+        left["others"] = pd.Series([first[a + 1:b].tobytes() for a, b in zip(np.flatnonzero(head).tolist(), ends.tolist())], dtype=object)
+        return pd.concat([pd.DataFrame(np.concatenate(settled)).assign(text=None, others=None), left])
+
+    return runs.groupBy("part").applyInPandas(merge, FOUND_DDL)
+
+
+def _borders(suffixes: DataFrame, starts: Callable[[pa.RecordBatch], list[bytes]], sample: int = 2000) -> list[bytes]:
+    """Borders between ranges of about 150,000 suffixes: quantiles of the
+    ``starts`` of the suffixes in about ``sample`` rows."""
+    def drawn_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t[:40] for t, _ in produce(batch)]
+            texts = starts(batch)
             picked = texts[::max(1, len(texts) // 2000)]
-            yield pa.RecordBatch.from_arrays([pa.array(picked, pa.binary()), pa.array([len(texts) / max(1, len(picked))] * len(picked))], ["t", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(picked, pa.binary()), pa.array([len(texts) / max(1, len(picked))] * len(picked), pa.float64())],
+                                             ["t", "n"])
 
-    total = suffixes.count()
-    share = min(1.0, sample / max(1, total))
+    share = min(1.0, sample / max(1, suffixes.count()))
     drawn = suffixes.where(F.pmod(F.xxhash64("id", "at", F.lit(9)), F.lit(1 << 30)) <= share * (1 << 30))
-    seen = drawn.mapInArrow(starts, "t binary, n double").toPandas()
+    seen = drawn.mapInArrow(drawn_starts, "t binary, n double").toPandas()
     ranges = int(np.clip(seen["n"].sum() / share / 150_000, 12, 20_000))
     order = sorted(bytes(t) for t in seen["t"])
-    borders = sorted({order[len(order) * i // ranges] for i in range(1, ranges)}) if order else []
-
-    runs, delete_runs = written_for_now(_split(suffixes, produce, borders), "suffix-runs")
-
-    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in batch.column(0):
-                place = np.frombuffer(packed.as_py(), PLACE)
-                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(place[c])) for c in PLACE.names] + [
-                    pa.nulls(len(place), pa.binary())] * 2, [*PLACE.names, "text", "others"])
-
-    settled = runs.where("part is null").select("places").mapInArrow(unpacked, FOUND_DDL)
-    places = written(_settle(runs, keep_first).union(settled), "suffix-places")
-    delete_runs()
-    return places
+    return sorted({order[len(order) * i // ranges] for i in range(1, ranges)}) if order else []
 
 
 def repeated_places(docs: DataFrame, window: int) -> DataFrame:
@@ -302,28 +366,42 @@ def repeated_places(docs: DataFrame, window: int) -> DataFrame:
 
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("mark"), F.lit(0).alias("at"), "text")
-    coarse = _sorted(texts, pieces, keep_first=True)
+    borders = _borders(texts, lambda batch: [t[:window] for t, _ in pieces(batch)])
+    runs = texts.mapInArrow(_runs_of_pieces(pieces, borders), RUN_DDL)
+    coarse = written(_settle(runs, window, keep_first=True), "suffix-pieces")
     different = coarse.where("text is not null")
     again = context.broadcast(repeated_windows(different, long_grams, bits, depth=1))
 
-    def single(batch: pa.RecordBatch) -> Iterator[tuple[bytes, tuple]]:
+    def single(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Suffixes of one window each, where different pieces share a gram, at
         every place of their piece."""
         if not batch.num_rows:
             return
         raw, begins, at, keys = joined_keys(batch.column("text"))
+        windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(raw, np.uint8), window)
         at = at[again.value.repeated(keys)]
         piece = np.searchsorted(begins, at, "right") - 1
-        ids, marks, starts = (batch.column(c).to_numpy()[piece] for c in ("id", "mark", "at"))
-        offsets = at - begins[piece]
-        others = {p: np.frombuffer(o, PLACE).tolist() for p, o in enumerate(batch.column("others").to_pylist()) if o}
-        for i, mark, start, a, p, offset in zip(*(x.tolist() for x in (ids, marks, starts + offsets, at, piece, offsets))):
-            text = raw[a:a + window]
-            yield text, (i, mark, start, 1)
-            for other, other_mark, begin, _ in others.get(p, ()):
-                yield text, (other, other_mark, begin + offset, 1)
-
-    fine = _sorted(different, single, keep_first=False)
+        offsets = (at - begins[piece]).astype(np.int32)
+        places = np.zeros(len(at), PLACE)
+        for c in ("id", "mark", "at"):
+            places[c] = batch.column(c).to_numpy()[piece]
+        places["at"] += offsets
+        places["n"] = 1
+        yield windows[at], places
+        for p, packed in enumerate(batch.column("others").to_pylist()):
+            a, b = np.searchsorted(piece, [p, p + 1]) if packed else (0, 0)
+            if a < b:
+                others = np.frombuffer(packed, PLACE)
+                few = max(1, RUN // int(b - a))
+                for part in (others[i:i + few] for i in range(0, len(others), few)):
+                    more = np.repeat(part, b - a)
+                    more["at"] += np.tile(offsets[a:b], len(part))
+                    more["n"] = 1
+                    yield windows[np.tile(at[a:b], len(part))], more
+
+    borders = _borders(different, lambda batch: [t.tobytes() for found, _ in single(batch) for t in found])
+    runs = different.mapInArrow(_runs_of_windows(single, borders), RUN_DDL)
+    fine = written(_settle(runs, window, keep_first=False), "suffix-places")
     return coarse.where("text is null").drop("text", "others").union(fine.drop("text", "others"))
 
 

@@ -141,6 +141,16 @@ def test_repeated_bytes_go_from_every_place_in_a_document(spark):
     assert_bytes_as_counted(spark.createDataFrame(rows, "doc_id long, text string"), rows, 50)
 
 
+def test_longest_prefix_shared_with_a_smaller_id():
+    rng = random.Random(2)
+    for _ in range(200):
+        texts = sorted({bytes(rng.choices(b"ab", k=8)) for _ in range(rng.randrange(1, 30))})
+        ids = [rng.randrange(12) for _ in texts]
+        before = [0, *map(suffixes.common_prefix, texts, texts[1:])]
+        want = [max((suffixes.common_prefix(t, u) for u, j in zip(texts, ids) if j < i), default=0) for t, i in zip(texts, ids)]
+        assert suffixes.shared_with_smaller(ids, before) == want
+
+
 def test_loser_tree_merges_sorted_runs():
     rng = random.Random(1)
     runs = [sorted(bytes(rng.choices(b"ab", k=rng.randrange(9))) for _ in range(rng.randrange(40))) for _ in range(5)]
