@@ -24,9 +24,7 @@ def written_for_now(df: DataFrame, purpose: str) -> tuple[DataFrame, Callable[[]
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
     df.write.parquet(path, compression="zstd")
-    # Executors keep the shuffle files of finished steps until the driver's
-    # garbage collector runs, which can take it hours if it has much memory.
-    spark.sparkContext._jvm.System.gc()
+    free_shuffles(spark)
 
     def delete() -> None:
         folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -35,6 +33,13 @@ def written_for_now(df: DataFrame, purpose: str) -> tuple[DataFrame, Callable[[]
     return spark.read.schema(df.schema).parquet(path), delete
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files of finished steps. They keep them
+    until the driver's garbage collector runs, which can take it hours if it has
+    much memory."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def bound_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Send at most ``rows`` texts at once to Python workers, for the rest of
     the session: texts can be long, and Spark's default of 10,000 would take

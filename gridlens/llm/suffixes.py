@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.storage import written
+from gridlens.llm.storage import free_shuffles, written
 from gridlens.llm.substrings import covered
 from gridlens.llm.windows import each_text, repeated_windows, sketch_bits, window_keys
 
@@ -54,6 +54,17 @@ RUN_COLUMNS = ["part", "shared", "lengths", "rests", "places"]
 RUN_DDL = "part int, shared binary, lengths binary, rests binary, places binary"
 
 
+def packed(places: np.ndarray) -> bytes:
+    """Places byte by byte: first bytes together, then second ones. Most of
+    these columns are constant, so shuffles compress them away."""
+    return np.ascontiguousarray(places).view(np.uint8).reshape(-1, PLACE.itemsize).T.tobytes()
+
+
+def unpacked(places: bytes) -> np.ndarray:
+    columns = np.frombuffer(places, np.uint8).reshape(PLACE.itemsize, -1)
+    return np.ascontiguousarray(columns.T).view(PLACE).ravel()
+
+
 def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
     """Length of the common prefix, of which ``known`` bytes need no look."""
     end = min(len(a), len(b))
@@ -141,7 +152,7 @@ def _runs_of_pieces(produce: Callable[[pa.RecordBatch], Iterator[tuple[bytes, tu
         for part, (a, b) in enumerate(zip(cut, cut[1:])):
             if a < b:
                 each = [(t, p) for t in texts[a:b] for p in first[t]]
-                rows.append((part, *front_coded([t for t, _ in each]), np.array([p for _, p in each], PLACE).tobytes()))
+                rows.append((part, *front_coded([t for t, _ in each]), packed(np.array([p for _, p in each], PLACE))))
         return _run_rows(rows)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +206,7 @@ def _runs_of_windows(produce: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarr
         for part, (a, b) in enumerate(zip(cut, cut[1:])):
             if a < b:
                 rows.append((part, shared[a:b].astype("<u2").tobytes(), (width - shared[a:b]).astype("<u2").tobytes(),
-                             rests[ends[a]:ends[b]], places[a:b].tobytes()))
+                             rests[ends[a]:ends[b]], packed(places[a:b])))
         return _run_rows(rows)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +226,7 @@ def _runs_of_windows(produce: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarr
 
 
 def _settled_row(places: np.ndarray, ranges: int) -> tuple:
-    return -1 - int(places["id"][0]) % ranges, None, None, None, places.tobytes()
+    return -1 - int(places["id"][0]) % ranges, None, None, None, packed(places)
 
 
 def _run_rows(rows: list[tuple]) -> pa.RecordBatch:
@@ -249,7 +260,7 @@ def _settle(runs: DataFrame, window: int, keep_first: bool) -> DataFrame:
     shared with a smaller id are settled by it; only those behind it are left.
     """
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        places = np.concatenate([np.frombuffer(p, PLACE) for p in rows["places"]])
+        places = np.concatenate([unpacked(p) for p in rows["places"]])
         if rows["part"].iloc[0] < 0:
             return pd.DataFrame(places).assign(text=None, others=None)
         texts, known, source = [], [], []
@@ -289,7 +300,7 @@ def _settle(runs: DataFrame, window: int, keep_first: bool) -> DataFrame:
         ends = np.append(np.flatnonzero(head)[1:], len(group))
         left = pd.DataFrame(first[head])
         left["text"] = pd.Series([texts[begins[g]][done[g]:] for g in group[head].tolist()], dtype=object)
-        left["others"] = pd.Series([first[a + 1:b].tobytes() for a, b in zip(np.flatnonzero(head).tolist(), ends.tolist())], dtype=object)
+        left["others"] = pd.Series([packed(first[a + 1:b]) for a, b in zip(np.flatnonzero(head).tolist(), ends.tolist())], dtype=object)
         return pd.concat([pd.DataFrame(np.concatenate(settled)).assign(text=None, others=None), left])
 
     return runs.groupBy("part").applyInPandas(merge, FOUND_DDL)
@@ -345,7 +356,8 @@ def repeated_places(docs: DataFrame, window: int) -> DataFrame:
             yield keys[new | np.isin(at, begins)]
 
     context = docs.sparkSession.sparkContext
-    bits = sketch_bits(docs, text_bytes_per_gram=14)
+    # Four times the usual counters: each false repeat is a suffix to sort.
+    bits = sketch_bits(docs, text_bytes_per_gram=3.5)
     shared = context.broadcast(repeated_windows(docs, each_text(grams), bits, depth=1))
 
     def pieces(batch: pa.RecordBatch) -> Iterator[tuple[bytes, tuple]]:
@@ -371,6 +383,7 @@ def repeated_places(docs: DataFrame, window: int) -> DataFrame:
     coarse = written(_settle(runs, window, keep_first=True), "suffix-pieces")
     different = coarse.where("text is not null")
     again = context.broadcast(repeated_windows(different, long_grams, bits, depth=1))
+    free_shuffles(docs.sparkSession)
 
     def single(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Suffixes of one window each, where different pieces share a gram, at
@@ -388,10 +401,10 @@ def repeated_places(docs: DataFrame, window: int) -> DataFrame:
         places["at"] += offsets
         places["n"] = 1
         yield windows[at], places
-        for p, packed in enumerate(batch.column("others").to_pylist()):
-            a, b = np.searchsorted(piece, [p, p + 1]) if packed else (0, 0)
+        for p, further in enumerate(batch.column("others").to_pylist()):
+            a, b = np.searchsorted(piece, [p, p + 1]) if further else (0, 0)
             if a < b:
-                others = np.frombuffer(packed, PLACE)
+                others = unpacked(further)
                 few = max(1, RUN // int(b - a))
                 for part in (others[i:i + few] for i in range(0, len(others), few)):
                     more = np.repeat(part, b - a)
