@@ -37,7 +37,7 @@ from gridlens.llm.windows import each_text, repeated_windows, sketch_bits, windo
 GRAM = 24
 LONG_GRAM = 44
 #: About every so many grams a suffix of the first sort begins.
-SPACING = 2
+SPACING = 4
 #: Windows in one suffix of the first sort at most.
 LONGEST = 4096
 #: Memory for the suffixes of one sorted run, and the number of settled places.
