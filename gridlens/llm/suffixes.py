@@ -19,18 +19,20 @@ only where two are equal are bytes compared, from that length on.
 
 from __future__ import annotations
 
+import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm.storage import free_shuffles, written
 from gridlens.llm.substrings import covered
-from gridlens.llm.windows import each_text, repeated_windows, sketch_bits, window_keys
+from gridlens.llm.windows import Sketch, each_text, repeated_windows, sketch_bits, window_keys
 
 #: Bytes in the grams that sketches count: short ones for whole texts, of which
 #: few cover all windows, and nearly whole windows for the pieces that are left.
@@ -54,6 +56,18 @@ RUN_COLUMNS = ["part", "shared", "lengths", "rests", "places"]
 RUN_DDL = "part int, shared binary, lengths binary, rests binary, places binary"
 
 
+class SentSketch(Sketch):
+    """A sketch that is compressed on its way to the tasks: it is mostly zeros,
+    and every executor keeps a copy on disk."""
+
+    def __getstate__(self) -> tuple[int, list[bytes]]:
+        return self.bits, [zlib.compress(row, 1) for row in self.rows]
+
+    def __setstate__(self, state: tuple[int, list[bytes]]) -> None:
+        self.bits, rows = state
+        self.rows = [np.frombuffer(zlib.decompress(row), np.uint8) for row in rows]
+
+
 def packed(places: np.ndarray) -> bytes:
     """Places byte by byte: first bytes together, then second ones. Most of
     these columns are constant, so shuffles compress them away."""
@@ -355,10 +369,13 @@ def repeated_places(docs: DataFrame, window: int) -> DataFrame:
             new = np.concatenate([[True], keys[1:] != keys[:-1]])
             yield keys[new | np.isin(at, begins)]
 
-    context = docs.sparkSession.sparkContext
+    def sent(table: DataFrame, find: Callable[[pa.Array], Iterator[np.ndarray]]) -> Broadcast[SentSketch]:
+        sketch = repeated_windows(table, find, bits, depth=1)
+        return docs.sparkSession.sparkContext.broadcast(SentSketch(sketch.rows, sketch.bits))
+
     # Four times the usual counters: each false repeat is a suffix to sort.
     bits = sketch_bits(docs, text_bytes_per_gram=3.5)
-    shared = context.broadcast(repeated_windows(docs, each_text(grams), bits, depth=1))
+    shared = sent(docs, each_text(grams))
 
     def pieces(batch: pa.RecordBatch) -> Iterator[tuple[bytes, tuple]]:
         """Suffixes at content-defined places, each up to the next one."""
@@ -382,7 +399,7 @@ def repeated_places(docs: DataFrame, window: int) -> DataFrame:
     runs = texts.mapInArrow(_runs_of_pieces(pieces, borders), RUN_DDL)
     coarse = written(_settle(runs, window, keep_first=True), "suffix-pieces")
     different = coarse.where("text is not null")
-    again = context.broadcast(repeated_windows(different, long_grams, bits, depth=1))
+    again = sent(different, long_grams)
     free_shuffles(docs.sparkSession)
 
     def single(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
