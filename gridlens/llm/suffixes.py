@@ -65,7 +65,7 @@ class SentSketch(Sketch):
 
     def __setstate__(self, state: tuple[int, list[bytes]]) -> None:
         self.bits, rows = state
-        self.rows = [np.frombuffer(zlib.decompress(row), np.uint8) for row in rows]
+        self.rows = [np.frombuffer(zlib.decompress(row, bufsize=(1 << self.bits) // 8), np.uint8) for row in rows]
 
 
 def packed(places: np.ndarray) -> bytes:
@@ -373,8 +373,9 @@ def repeated_places(docs: DataFrame, window: int) -> DataFrame:
         sketch = repeated_windows(table, find, bits, depth=1)
         return docs.sparkSession.sparkContext.broadcast(SentSketch(sketch.rows, sketch.bits))
 
-    # Four times the usual counters: each false repeat is a suffix to sort.
-    bits = sketch_bits(docs, text_bytes_per_gram=3.5)
+    # Four times the usual counters, as each false repeat is a suffix to sort,
+    # but 64 MB at most: a Python worker can hold two of these sketches.
+    bits = sketch_bits(docs, text_bytes_per_gram=3.5, most=29)
     shared = sent(docs, each_text(grams))
 
     def pieces(batch: pa.RecordBatch) -> Iterator[tuple[bytes, tuple]]:
