@@ -5,10 +5,12 @@ A byte is removed if a string of ``window`` bytes that covers it also starts
 in a document with a smaller id. Sorting every suffix of a corpus would move
 dozens of times its size, so only suffixes that can matter are sorted: a
 sketch of short grams rules out the strings that occur in one document only,
-and the sort runs twice. First come suffixes at content-defined places, each up
-to where the next one takes over; long copies fall into equal pieces there.
-What the first occurrences still share with other pieces is settled by sorting
-their suffixes of ``window`` bytes.
+and the sort runs three times. First come suffixes at content-defined places, each
+up to where the next one takes over; long copies fall into equal pieces there, and
+a copy that ends inside a piece shares its start with another one. The second sort
+reads the pieces that are left backwards: a copy that begins inside a piece
+shares its end. Only what lies amid different pieces is then settled by sorting
+suffixes of ``window`` bytes, which move each byte many times.
 
 Each task sorts its suffixes into runs and cuts them by value into ranges.
 Runs travel front-coded: of each suffix only what differs from its predecessor.
@@ -265,13 +267,14 @@ def shared_with_smaller(ids: list[int], prefixes: list[int]) -> list[int]:
     return list(map(max, one_way(ids, prefixes), back[::-1]))
 
 
-def _settle(runs: DataFrame, window: int, keep_first: bool) -> DataFrame:
+def _settle(runs: DataFrame, window: int, keep_first: bool, backwards: bool = False) -> DataFrame:
     """Merge the runs of every range: places of suffixes that a smaller id has
     too and, if ``keep_first``, what is left of each different suffix, with all
     its places under the smallest id (``text`` is null for the former).
 
     The merge knows the common prefix of neighbours. Windows that lie in one
     shared with a smaller id are settled by it; only those behind it are left.
+    Where the runs hold texts ``backwards``, these are the last windows of each.
     """
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         places = np.concatenate([unpacked(p) for p in rows["places"]])
@@ -305,15 +308,20 @@ def _settle(runs: DataFrame, window: int, keep_first: bool) -> DataFrame:
             done[linked] = np.maximum(np.array(found) - window + 1, 0)
         first = places[~later]
         group = group[~later]
-        settled.append(first[done[group] > 0])
-        settled[1]["n"] = done[group][done[group] > 0]
-        first["at"] += done[group].astype(np.int32)
-        first["n"] -= done[group].astype(np.int32)
+        known_part, rest = first.copy(), first
+        known_part["n"] = done[group]
+        rest["n"] -= known_part["n"]
+        if backwards:
+            known_part["at"] += rest["n"]
+        else:
+            rest["at"] += known_part["n"]
+        settled.append(known_part[known_part["n"] > 0])
         first, group = first[first["n"] > 0], group[first["n"] > 0]
         head = np.concatenate([[True], group[1:] != group[:-1]])[:len(group)]
         ends = np.append(np.flatnonzero(head)[1:], len(group))
         left = pd.DataFrame(first[head])
-        left["text"] = pd.Series([texts[begins[g]][done[g]:] for g in group[head].tolist()], dtype=object)
+        step = -1 if backwards else 1
+        left["text"] = pd.Series([texts[begins[g]][done[g]:][::step] for g in group[head].tolist()], dtype=object)
         left["others"] = pd.Series([packed(first[a + 1:b]) for a, b in zip(np.flatnonzero(head).tolist(), ends.tolist())], dtype=object)
         return pd.concat([pd.DataFrame(np.concatenate(settled)).assign(text=None, others=None), left])
 
@@ -399,8 +407,28 @@ def repeated_places(docs: DataFrame, window: int) -> DataFrame:
     borders = _borders(texts, lambda batch: [t[:window] for t, _ in pieces(batch)])
     runs = texts.mapInArrow(_runs_of_pieces(pieces, borders), RUN_DDL)
     coarse = written(_settle(runs, window, keep_first=True), "suffix-pieces")
+    shared.unpersist()
     different = coarse.where("text is not null")
-    again = sent(different, long_grams)
+    alike = sent(different, long_grams)
+    free_shuffles(docs.sparkSession)
+
+    def backwards(batch: pa.RecordBatch) -> Iterator[tuple[bytes, tuple]]:
+        """Pieces that share a gram with another one, read from their end."""
+        if not batch.num_rows:
+            return
+        _, begins, at, keys = joined_keys(batch.column("text"))
+        used = np.unique(np.searchsorted(begins, at[alike.value.repeated(keys)], "right") - 1)
+        for id_, mark, at_, n, text, others in zip(*(c.to_pylist() for c in batch.take(pa.array(used)).columns)):
+            yield text[::-1], (id_, mark, at_, n)
+            for place in unpacked(others).tolist() if others else ():
+                yield text[::-1], place
+
+    borders = _borders(different, lambda batch: [t[:window] for t, _ in backwards(batch)])
+    runs = different.mapInArrow(_runs_of_pieces(backwards, borders), RUN_DDL)
+    ends = written(_settle(runs, window, keep_first=True, backwards=True), "suffix-ends")
+    alike.unpersist()
+    amid = ends.where("text is not null")
+    again = sent(amid, long_grams)
     free_shuffles(docs.sparkSession)
 
     def single(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -430,10 +458,11 @@ def repeated_places(docs: DataFrame, window: int) -> DataFrame:
                     more["n"] = 1
                     yield windows[np.tile(at[a:b], len(part))], more
 
-    borders = _borders(different, lambda batch: [t.tobytes() for found, _ in single(batch) for t in found])
-    runs = different.mapInArrow(_runs_of_windows(single, borders), RUN_DDL)
+    borders = _borders(amid, lambda batch: [t.tobytes() for found, _ in single(batch) for t in found])
+    runs = amid.mapInArrow(_runs_of_windows(single, borders), RUN_DDL)
     fine = written(_settle(runs, window, keep_first=False), "suffix-places")
-    return coarse.where("text is null").drop("text", "others").union(fine.drop("text", "others"))
+    settled = [table.where("text is null").drop("text", "others") for table in (coarse, ends, fine)]
+    return settled[0].union(settled[1]).union(settled[2])
 
 
 def _cut(text: Column, places: Column, window: int) -> Column:

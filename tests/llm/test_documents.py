@@ -141,6 +141,19 @@ def test_repeated_bytes_go_from_every_place_in_a_document(spark):
     assert_bytes_as_counted(spark.createDataFrame(rows, "doc_id long, text string"), rows, 50)
 
 
+def test_copies_that_begin_inside_a_piece_are_few_places(spark):
+    """Made-up documents, each with a part of an earlier one between other bytes."""
+    rng = random.Random(5)
+    noise = lambda n: "".join(rng.choices("abcdefghijklmnop ", k=n))
+    rows = []
+    for i in range(30):
+        text = noise(1000)
+        rows += [(i, text), (100 + i, noise(200).upper() + "_" + text[150 + i:850] + "_" + noise(200).upper())]
+    found = suffixes.repeated_places(spark.createDataFrame(rows, "doc_id long, text string"), 50).toPandas()
+    assert found["n"].sum() == sum(700 - i - 49 for i in range(30))
+    assert (found["n"] == 1).sum() < 30
+
+
 def test_longest_prefix_shared_with_a_smaller_id():
     rng = random.Random(2)
     for _ in range(200):
