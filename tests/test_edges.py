@@ -252,3 +252,11 @@ def test_wet_season_of_each_year(spark):
     times = [datetime(2020, 12, 31, 23), datetime(2021, 1, 1), datetime(2021, 7, 1), datetime(2023, 5, 5)]
     bands = ind.wet_season_bands(spark.createDataFrame([(t,) for t in times], "timestamp timestamp"))
     assert sorted(map(tuple, bands.collect())) == [("NGA", y, date(y, 6, 1), date(y, 11, 30)) for y in (2020, 2021, 2023)]
+
+
+def test_grid_days_spread_over_more_tasks_as_they_grow(spark, monkeypatch):
+    days = spark.range(900).selectExpr("id % 300 as grid_id", "date_add(date'2024-01-01', cast(id div 300 as int)) as date")
+    monkeypatch.setattr("gridlens.operators.grid.READINGS_PER_TASK", 10)
+    spread = grid.distinct_readings(days)
+    assert spread.count() == 900
+    assert spread.rdd.getNumPartitions() == 91
