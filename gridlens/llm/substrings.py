@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.storage import written
+from gridlens.llm.storage import written, written_for_now
 from gridlens.llm.windows import each_text, gram_hashes, repeated_windows, sketch_bits, window_keys
 
 GRAM = 8
@@ -96,9 +96,12 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """(id, mark, spans): where the repeated windows of each document start;
     ``hits`` picks single windows of a span, null means all of them."""
     bits = sketch_bits(docs, text_bytes_per_gram=90)
-    found = written(_stretches(docs, window, bits), "repeated-stretches")
+    found, delete_found = written_for_now(_stretches(docs, window, bits), "repeated-stretches")
     kinds = found.groupBy("key", "whole").agg(F.count("*").alias("times"), F.max("windows").alias("windows"), F.max("inner").alias("inner"))
-    kinds = written(kinds, "stretch-kinds")
+    kinds, delete_kinds = written_for_now(kinds, "stretch-kinds")
+    # The windows are most of the data: they are gone before the texts are shuffled.
+    places = written(found.drop("inner", "windows"), "stretch-places")
+    delete_found()
     # Keys that different stretches share: their windows are grouped one by one.
     several = kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.max("inner").alias("loops")).where("kinds > 1 or loops")
     single = kinds.join(several, "key", "left_semi").select(
@@ -106,7 +109,9 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     twice = single.groupBy("key", "w").agg(F.sum("times").alias("n")).where("n > 1").select("key", "w")
     hits = single.where("times = 1").join(twice, ["key", "w"]).groupBy("key", "whole").agg(F.collect_list("i").alias("hits"))
     whole = kinds.where("times > 1").select("key", "whole", F.lit(None).cast("array<int>").alias("hits"))
-    spans = found.select("id", "mark", "at", "n", "key", "whole").join(whole.union(hits), ["key", "whole"])
+    repeated = written(whole.union(hits), "repeated-kinds")
+    delete_kinds()
+    spans = places.join(repeated, ["key", "whole"])
     return spans.groupBy("id", "mark").agg(F.collect_list(F.struct("at", "n", "hits")).alias("spans"))
 
 

@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from gridlens.llm import components, language_id, packing, piece_bpe, pseudonyms, quality, simhash, substrings, suffixes
+from gridlens.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -108,6 +109,16 @@ def test_repeated_passages(docs, texts, window):
     assert ordered(map(tuple, got.collect())) == ordered(want)
 
 
+def test_window_hashes_leave_the_disk_before_texts_are_shuffled(spark, docs):
+    def tables():
+        return {e.path for e in os.scandir(checkpoint_root(spark).removeprefix("file:")) if e.name.startswith(("repeated-", "stretch-"))}
+
+    before = tables()
+    substrings.remove_repeats(docs, 12)
+    kept = [spark.read.parquet(path).columns for path in tables() - before]
+    assert kept and not any("windows" in columns for columns in kept)
+
+
 def assert_bytes_as_counted(docs, texts, window):
     first = {}
     for doc, text in texts:
