@@ -176,6 +176,15 @@ def query_observations(stored: DataFrame, country_codes: Sequence[str] | None =
     return sel.orderBy("timestamp", *order)
 
 
+def nth_newest_instant(observations: DataFrame, n: int, country_codes: Sequence[str] | None = None,
+                       metrics: Sequence[str] | None = None) -> str | None:
+    """The ``n``-th newest distinct timestamp of a selection (the oldest, if there are
+    fewer; null without rows). Older rows are never among its newest ``n``, so what is
+    costly per row can be left to rows from this instant on."""
+    instants = select_observations(observations, country_codes, metrics).select("timestamp").distinct()
+    return instants.orderBy(F.col("timestamp").desc()).limit(n).agg(F.min("timestamp").cast("string")).first()[0]
+
+
 def recent_observations(stored: DataFrame, n: int = 20, country_codes: Sequence[str] | None = None,
                         metrics: Sequence[str] | None = None,
                         start: str | datetime | None = None, end: str | datetime | None = None,

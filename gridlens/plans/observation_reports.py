@@ -70,7 +70,8 @@ def query_observations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recent_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 newest Nigerian observations."""
-    sel = obs.recent_observations(stored(spark, base_dir), 20, ["NGA"])
+    since = obs.nth_newest_instant(conformed(spark, base_dir), 20, ["NGA"])
+    sel = obs.recent_observations(stored(spark, base_dir), 20, ["NGA"], start=since)
     return sel.select(*OBSERVATION_COLUMNS, "batch_id", "line_no")
 
 

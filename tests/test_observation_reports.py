@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
+from gridlens.operators import observations as obs
 from gridlens.plans import ingest
 from gridlens.plans import observation_reports as rep
 from gridlens.plans import observation_sql as sql
@@ -71,3 +73,19 @@ def test_approx_store_stats_within_five_percent(spark, folder):
     assert approx["total_rows"] == rep.conformed(spark, base).count()
     for name, value in exact.items():
         assert abs(approx[name] - value) <= 0.05 * value, name
+
+
+def test_newest_observations_sort_only_rows_that_can_be_among_them(spark, tmp_path):
+    # Made-up readings of 40 days, half of which arrive twice.
+    spark.range(60).selectExpr(
+        "id div 10 as batch_id", "int(id % 10) as line_no", "timestamp'2024-03-01' as loaded_at",
+        "timestamp'2024-01-01' + make_dt_interval(int(id % 40)) as timestamp", "'NGA' as country_code", "'Nigeria' as country_name",
+        "'africa' as region", "'demand_mw' as metric", "double(id) as value", "'MW' as unit", "'made up' as source",
+        "string(null) as quality_flag").write.parquet(f"{tmp_path}/energy_observations.parquet")
+    folder = str(tmp_path)
+    found = rep.recent_observations(spark, folder)
+    whole = obs.recent_observations(rep.stored(spark, folder), 20, ["NGA"]).select(*found.columns)
+    assert found.collect() == whole.collect()
+    assert [r.value for r in found.collect()] == list(range(39, 19, -1))
+    assert re.search(r"timestamp#\d+ >= ", found._jdf.queryExecution().optimizedPlan().toString())
+    assert obs.nth_newest_instant(rep.conformed(spark, folder), 20, ["no such country"]) is None
