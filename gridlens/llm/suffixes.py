@@ -5,12 +5,12 @@ A byte is removed if a string of ``window`` bytes that covers it also starts
 in a document with a smaller id. Sorting every suffix of a corpus would move
 dozens of times its size, so only suffixes that can matter are sorted: a
 sketch of short grams rules out the strings that occur in one document only,
-and the sort runs three times. First come suffixes at content-defined places, each
+and the sort runs twice. First come suffixes at content-defined places, each
 up to where the next one takes over; long copies fall into equal pieces there, and
-a copy that ends inside a piece shares its start with another one. The second sort
-reads the pieces that are left backwards: a copy that begins inside a piece
-shares its end. Only what lies amid different pieces is then settled by sorting
-suffixes of ``window`` bytes, which move each byte many times.
+a copy that ends inside a piece shares its start with another one. Copies that begin
+inside a piece are left. For them the second sort takes suffixes at anchors, places
+that equal windows have in common, and each brings along the few bytes before it:
+one suffix then settles all windows around its anchor, on both sides.
 
 Each task sorts its suffixes into runs and cuts them by value into ranges.
 Runs travel front-coded: of each suffix only what differs from its predecessor.
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from gridlens.llm.storage import free_shuffles, written
 from gridlens.llm.substrings import covered
-from gridlens.llm.windows import Sketch, each_text, repeated_windows, sketch_bits, window_keys
+from gridlens.llm.windows import Sketch, each_text, gram_hashes, repeated_windows, sketch_bits, sliding, window_keys
 
 #: Bytes in the grams that sketches count: short ones for whole texts, of which
 #: few cover all windows, and nearly whole windows for the pieces that are left.
@@ -198,49 +198,6 @@ def _runs_of_pieces(produce: Callable[[pa.RecordBatch], Iterator[tuple[bytes, tu
     return runs
 
 
-def _runs_of_windows(produce: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]], borders: list[bytes]) -> Callable:
-    """As :func:`_runs_of_pieces` for suffixes of one length, which come as a
-    byte matrix with their places: whole runs are sorted and front-coded at once."""
-    def flushed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        raw, places = (np.concatenate(x) for x in zip(*held))
-        width = raw.shape[1]
-        texts = np.ascontiguousarray(raw).view(f"S{width}").ravel()
-        order = np.argsort(places["id"], kind="stable")
-        order = order[np.argsort(texts[order], kind="stable")]
-        texts, places = texts[order], places[order]
-        new = np.concatenate([[True], texts[1:] != texts[:-1]])
-        later = places["id"] > places["id"][new][np.cumsum(new) - 1]
-        done, texts, places = places[later], texts[~later], places[~later]
-        cut = [0, *np.searchsorted(texts, np.array(borders, texts.dtype), "right").tolist(), len(texts)]
-        raw = texts.view(np.uint8).reshape(-1, width)
-        differ = raw[1:] != raw[:-1]
-        shared = np.concatenate([[0], np.where(differ.any(axis=1), differ.argmax(axis=1), width)])
-        shared[[a for a in cut if a < len(texts)]] = 0
-        rests = raw[np.arange(width) >= shared[:, None]].tobytes()
-        ends = np.concatenate([[0], np.cumsum(width - shared)])
-        rows = [_settled_row(done, len(cut))] if len(done) else []
-        for part, (a, b) in enumerate(zip(cut, cut[1:])):
-            if a < b:
-                rows.append((part, shared[a:b].astype("<u2").tobytes(), (width - shared[a:b]).astype("<u2").tobytes(),
-                             rests[ends[a]:ends[b]], packed(places[a:b])))
-        return _run_rows(rows)
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        size = 0
-        for batch in batches:
-            for found in produce(batch):
-                held.append(found)
-                size += len(found[1])
-                if size > RUN:
-                    yield flushed(held)
-                    held, size = [], 0
-        if size:
-            yield flushed(held)
-
-    return runs
-
-
 def _settled_row(places: np.ndarray, ranges: int) -> tuple:
     return -1 - int(places["id"][0]) % ranges, None, None, None, packed(places)
 
@@ -267,36 +224,42 @@ def shared_with_smaller(ids: list[int], prefixes: list[int]) -> list[int]:
     return list(map(max, one_way(ids, prefixes), back[::-1]))
 
 
-def _settle(runs: DataFrame, window: int, keep_first: bool, backwards: bool = False) -> DataFrame:
-    """Merge the runs of every range: places of suffixes that a smaller id has
-    too and, if ``keep_first``, what is left of each different suffix, with all
-    its places under the smallest id (``text`` is null for the former).
+def _in_order(rows: pd.DataFrame) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The merged runs of a range: texts, the common prefix of each with the one
+    before, and their places."""
+    texts, known, source = [], [], []
+    for text, shared, run in merged([decoded(*r) for r in zip(rows["shared"], rows["lengths"], rows["rests"])]):
+        texts.append(text)
+        known.append(shared)
+        source.append(run)
+    # Each run was used up in order, so a stable sort by run finds the places.
+    order = np.empty(len(texts), np.int64)
+    order[np.argsort(source, kind="stable")] = np.arange(len(texts))
+    return texts, np.array(known), _places(rows)[order]
+
+
+def _places(rows: pd.DataFrame) -> np.ndarray:
+    return np.concatenate([unpacked(p) for p in rows["places"]])
+
+
+def _settle_pieces(runs: DataFrame, window: int) -> DataFrame:
+    """Merge the runs of every range: places of pieces that a smaller id has too
+    and what is left of each different piece, with all its places under the
+    smallest id (``text`` is null for the former).
 
     The merge knows the common prefix of neighbours. Windows that lie in one
     shared with a smaller id are settled by it; only those behind it are left.
-    Where the runs hold texts ``backwards``, these are the last windows of each.
     """
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        places = np.concatenate([unpacked(p) for p in rows["places"]])
         if rows["part"].iloc[0] < 0:
-            return pd.DataFrame(places).assign(text=None, others=None)
-        texts, known, source = [], [], []
-        for text, shared, run in merged([decoded(*r) for r in zip(rows["shared"], rows["lengths"], rows["rests"])]):
-            texts.append(text)
-            known.append(shared)
-            source.append(run)
-        # Each run was used up in order, so a stable sort by run finds the places.
-        order = np.empty(len(places), np.int64)
-        order[np.argsort(source, kind="stable")] = np.arange(len(places))
-        places = places[order]
-        size, prefix = np.fromiter(map(len, texts), np.int64, len(texts)), np.array(known)
+            return pd.DataFrame(_places(rows)).assign(text=None, others=None)
+        texts, prefix, places = _in_order(rows)
+        size = np.fromiter(map(len, texts), np.int64, len(texts))
         new = np.concatenate([[True], (prefix[1:] < size[1:]) | (size[1:] != size[:-1])])
         begins, group = np.flatnonzero(new), np.cumsum(new) - 1
         least = np.minimum.reduceat(places["id"], begins)
         later = places["id"] > least[group]
         settled = [places[later]]
-        if not keep_first:
-            return pd.DataFrame(settled[0]).assign(text=None, others=None)
 
         done = np.zeros(len(begins), np.int64)  # windows settled by a known prefix
         prefix = prefix[begins]
@@ -311,23 +274,74 @@ def _settle(runs: DataFrame, window: int, keep_first: bool, backwards: bool = Fa
         known_part, rest = first.copy(), first
         known_part["n"] = done[group]
         rest["n"] -= known_part["n"]
-        if backwards:
-            known_part["at"] += rest["n"]
-        else:
-            rest["at"] += known_part["n"]
+        rest["at"] += known_part["n"]
         settled.append(known_part[known_part["n"] > 0])
         first, group = first[first["n"] > 0], group[first["n"] > 0]
         head = np.concatenate([[True], group[1:] != group[:-1]])[:len(group)]
         ends = np.append(np.flatnonzero(head)[1:], len(group))
         left = pd.DataFrame(first[head])
-        step = -1 if backwards else 1
-        left["text"] = pd.Series([texts[begins[g]][done[g]:][::step] for g in group[head].tolist()], dtype=object)
+        left["text"] = pd.Series([texts[begins[g]][done[g]:] for g in group[head].tolist()], dtype=object)
         left["others"] = pd.Series([packed(first[a + 1:b]) for a, b in zip(np.flatnonzero(head).tolist(), ends.tolist())], dtype=object)
         return pd.concat([pd.DataFrame(np.concatenate(settled)).assign(text=None, others=None), left])
 
     return runs.groupBy("part").applyInPandas(merge, FOUND_DDL)
 
 
+def turned(raw: bytes, start: int, anchor: int, end: int) -> bytes:
+    """The bytes from ``anchor`` on, then those before it read backwards, and
+    how many these are."""
+    return raw[anchor:end] + raw[start:anchor][::-1] + (anchor - start).to_bytes(2, "little")
+
+
+def windows_of_smaller(texts: list[bytes], prefix: np.ndarray, places: np.ndarray, window: int, gram: int) -> np.ndarray:
+    """Places of the windows in sorted :func:`turned` texts that a smaller id has too.
+
+    Equal windows have their anchor at the same place. So two of them with ``back``
+    bytes before it agree in the first ``window - back`` bytes of their texts, which
+    the common prefixes tell, and in the ``back`` bytes read backwards. The latter
+    are numbered byte by byte, so no byte is looked at twice.
+    """
+    ids, width = places["id"], window - gram + 1
+    raw = np.frombuffer(b"".join(texts), np.uint8)
+    tail = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts))) - 2
+    before = raw[tail] + raw[tail + 1].astype(np.int64) * 256
+    near = np.append(prefix[1:] >= gram, False)
+    near[1:] |= near[:-1]
+    left = np.flatnonzero(near)  # texts that share their anchor's gram
+    alike = np.zeros(len(left), np.int64)
+    found = np.zeros((len(texts), width + 2), np.int8)
+    for back in range(width):
+        if back:
+            longer = before[left] >= back
+            left = left[longer]
+            alike = np.unique(alike[longer] * 256 + raw[tail[left] - before[left] + back - 1], return_inverse=True)[1]
+        holds = before[left] - places["n"][left] < back
+        here = left[holds]
+        if not len(here):
+            continue
+        key = np.cumsum(prefix < window - back)[here] * len(texts) + alike[holds]
+        order = np.argsort(key, kind="stable")
+        here, key = here[order], key[order]
+        new = np.concatenate([[True], key[1:] != key[:-1]])
+        least = np.minimum.reduceat(ids[here], np.flatnonzero(new))
+        found[here[ids[here] > least[np.cumsum(new) - 1]], width - back] = 1
+    edge = np.diff(found, axis=1)
+    (text, begin), end = np.nonzero(edge == 1), np.nonzero(edge == -1)[1]
+    out = places[text]
+    out["at"] += before[text] - width + 1 + begin
+    out["n"] = end - begin
+    return out
+
+
+def _settle_windows(runs: DataFrame, window: int, gram: int) -> DataFrame:
+    """Merge the runs of every range of :func:`turned` texts: places of windows
+    that a smaller id has too."""
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(_places(rows) if rows["part"].iloc[0] < 0 else windows_of_smaller(*_in_order(rows), window, gram))
+
+    return runs.groupBy("part").applyInPandas(merge, PLACE_DDL)
+
+
 def _borders(suffixes: DataFrame, starts: Callable[[pa.RecordBatch], list[bytes]], sample: int = 2000) -> list[bytes]:
     """Borders between ranges of about 150,000 suffixes: quantiles of the
     ``starts`` of the suffixes in about ``sample`` rows."""
@@ -348,9 +362,14 @@ def _borders(suffixes: DataFrame, starts: Callable[[pa.RecordBatch], list[bytes]
 
 def repeated_places(docs: DataFrame, window: int) -> DataFrame:
     """(id, mark, at, n): windows that a document with a smaller id has too."""
-    def keys_of(raw: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    gram = min(GRAM, window)
+
+    def tokens(raw: np.ndarray) -> np.ndarray:
         # Bytes become well-mixed tokens by one multiplication.
-        return window_keys((raw.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15), window, min(gram, window))
+        return (raw.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+
+    def keys_of(raw: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:
+        return window_keys(tokens(raw), window, min(gram, window))
 
     def grams(text: str) -> np.ndarray:
         raw = np.frombuffer(text.encode(), np.uint8)
@@ -406,63 +425,38 @@ def repeated_places(docs: DataFrame, window: int) -> DataFrame:
         F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("mark"), F.lit(0).alias("at"), "text")
     borders = _borders(texts, lambda batch: [t[:window] for t, _ in pieces(batch)])
     runs = texts.mapInArrow(_runs_of_pieces(pieces, borders), RUN_DDL)
-    coarse = written(_settle(runs, window, keep_first=True), "suffix-pieces")
+    coarse = written(_settle_pieces(runs, window), "suffix-pieces")
     shared.unpersist()
     different = coarse.where("text is not null")
     alike = sent(different, long_grams)
     free_shuffles(docs.sparkSession)
 
-    def backwards(batch: pa.RecordBatch) -> Iterator[tuple[bytes, tuple]]:
-        """Pieces that share a gram with another one, read from their end."""
-        if not batch.num_rows:
-            return
-        _, begins, at, keys = joined_keys(batch.column("text"))
-        used = np.unique(np.searchsorted(begins, at[alike.value.repeated(keys)], "right") - 1)
-        for id_, mark, at_, n, text, others in zip(*(c.to_pylist() for c in batch.take(pa.array(used)).columns)):
-            yield text[::-1], (id_, mark, at_, n)
-            for place in unpacked(others).tolist() if others else ():
-                yield text[::-1], place
-
-    borders = _borders(different, lambda batch: [t[:window] for t, _ in backwards(batch)])
-    runs = different.mapInArrow(_runs_of_pieces(backwards, borders), RUN_DDL)
-    ends = written(_settle(runs, window, keep_first=True, backwards=True), "suffix-ends")
-    alike.unpersist()
-    amid = ends.where("text is not null")
-    again = sent(amid, long_grams)
-    free_shuffles(docs.sparkSession)
-
-    def single(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Suffixes of one window each, where different pieces share a gram, at
-        every place of their piece."""
+    def around(batch: pa.RecordBatch) -> Iterator[tuple[bytes, tuple]]:
+        """Windows that share a long gram with another piece, those with the same
+        anchor in one text. The anchor is the first of the least grams in a window."""
         if not batch.num_rows:
             return
         raw, begins, at, keys = joined_keys(batch.column("text"))
-        windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(raw, np.uint8), window)
-        at = at[again.value.repeated(keys)]
+        at = at[alike.value.repeated(keys)]
+        if not len(at):
+            return
+        grams = gram_hashes(tokens(np.frombuffer(raw, np.uint8)), gram)
+        anchor = sliding(np.arange(len(grams)), window - gram + 1, lambda a, b: np.where(grams[b] < grams[a], b, a))[at]
         piece = np.searchsorted(begins, at, "right") - 1
-        offsets = (at - begins[piece]).astype(np.int32)
-        places = np.zeros(len(at), PLACE)
-        for c in ("id", "mark", "at"):
-            places[c] = batch.column(c).to_numpy()[piece]
-        places["at"] += offsets
-        places["n"] = 1
-        yield windows[at], places
-        for p, further in enumerate(batch.column("others").to_pylist()):
-            a, b = np.searchsorted(piece, [p, p + 1]) if further else (0, 0)
-            if a < b:
-                others = unpacked(further)
-                few = max(1, RUN // int(b - a))
-                for part in (others[i:i + few] for i in range(0, len(others), few)):
-                    more = np.repeat(part, b - a)
-                    more["at"] += np.tile(offsets[a:b], len(part))
-                    more["n"] = 1
-                    yield windows[np.tile(at[a:b], len(part))], more
-
-    borders = _borders(amid, lambda batch: [t.tobytes() for found, _ in single(batch) for t in found])
-    runs = amid.mapInArrow(_runs_of_windows(single, borders), RUN_DDL)
-    fine = written(_settle(runs, window, keep_first=False), "suffix-places")
-    settled = [table.where("text is null").drop("text", "others") for table in (coarse, ends, fine)]
-    return settled[0].union(settled[1]).union(settled[2])
+        new = np.flatnonzero(np.concatenate([[True], (np.diff(at) > 1) | (np.diff(anchor) != 0) | (np.diff(piece) != 0)]))
+        sizes = np.diff(np.append(new, len(at)))
+        ids, marks, ats, others = (batch.column(c).to_pylist() for c in ("id", "mark", "at", "others"))
+        for p, a, middle, n, offset in zip(*(x.tolist() for x in (piece[new], at[new], anchor[new], sizes, (at - begins[piece])[new]))):
+            text = turned(raw, a, middle, a + n + window - 1)
+            yield text, (ids[p], marks[p], ats[p] + offset, n)
+            for id_, mark, at_, _ in unpacked(others[p]).tolist() if others[p] else ():
+                yield text, (id_, mark, at_ + offset, n)
+
+    # Texts with the same gram at their anchor stay in one range.
+    borders = _borders(different, lambda batch: [t[:gram] for t, _ in around(batch)])
+    runs = different.mapInArrow(_runs_of_pieces(around, borders), RUN_DDL)
+    fine = written(_settle_windows(runs, window, gram), "suffix-places")
+    return coarse.where("text is null").drop("text", "others").union(fine)
 
 
 def _cut(text: Column, places: Column, window: int) -> Column:
