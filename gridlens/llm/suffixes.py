@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from gridlens.llm.storage import free_shuffles, written
 from gridlens.llm.substrings import covered
-from gridlens.llm.windows import Sketch, each_text, gram_hashes, repeated_windows, sketch_bits, sliding, window_keys
+from gridlens.llm.windows import Sketch, each_text, mixed, repeated_windows, sketch_bits, sliding
 
 #: Bytes in the grams that sketches count: short ones for whole texts, of which
 #: few cover all windows, and nearly whole windows for the pieces that are left.
@@ -47,6 +47,8 @@ LONGEST = 4096
 #: Memory for the suffixes of one sorted run, and the number of settled places.
 RUN_BYTES = 24 << 20
 RUN = 200_000
+#: Bits for a place within a piece.
+LOW = np.uint64(0xFFFF)
 #: Where a suffix stands: document, hash of its text, first window, windows.
 PLACE = np.dtype([("id", "<i8"), ("mark", "<i8"), ("at", "<i4"), ("n", "<i4")])
 PLACE_DDL = "id bigint, mark bigint, at int, n int"
@@ -70,6 +72,20 @@ class SentSketch(Sketch):
         self.rows = [np.frombuffer(zlib.decompress(row, bufsize=(1 << self.bits) // 8), np.uint8) for row in rows]
 
 
+def byte_grams(raw: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every run of ``length`` bytes: a polynomial, by doubling, mixed at the end."""
+    base, total, done, power, size = 0x9E3779B97F4A7C15, None, 0, raw.astype(np.uint64) + np.uint64(1), 1
+    while True:
+        if length & size:
+            n = len(raw) - done - size + 1
+            total = power if total is None else total[:n] * np.uint64(base) + power[done:done + n]
+            done += size
+        if done == length:
+            return mixed(total)
+        power = power[:-size] * np.uint64(base) + power[size:]
+        base, size = base * base % (1 << 64), size * 2
+
+
 def packed(places: np.ndarray) -> bytes:
     """Places byte by byte: first bytes together, then second ones. Most of
     these columns are constant, so shuffles compress them away."""
@@ -114,19 +130,18 @@ def merged(runs: list[Iterator[tuple[bytes, int]]]) -> Iterator[tuple[bytes, int
     """Merge sorted runs by a loser tree: (text, common prefix with the text
     before, number of the run)."""
     k = 1 << max(0, len(runs) - 1).bit_length()
-    text: list[bytes | None] = [None] * k
-    known = [0] * k  # common prefix with the last winner
-
-    def advance(i: int) -> None:
-        text[i], known[i] = next(runs[i], (None, 0)) if i < len(runs) else (None, 0)
+    runs = [*runs, *[iter(())] * (k - len(runs))]
+    # The heads of all runs, and their common prefix with the last winner; -1 at the end of a run.
+    heads = [next(run, (None, -1)) for run in runs]
+    text, known = [t for t, _ in heads], [h for _, h in heads]
 
     def play(a: int, b: int) -> tuple[int, int]:
         """(winner, loser); afterwards the loser knows its prefix with the winner."""
-        x, y = text[a], text[b]
-        if x is None or y is None:
-            return (b, a) if x is None else (a, b)
         if known[a] != known[b]:
             return (a, b) if known[a] > known[b] else (b, a)
+        x, y = text[a], text[b]
+        if x is None:
+            return a, b
         h = common_prefix(x, y, known[a])
         if h == len(x) or h < len(y) and x[h] < y[h]:
             known[b] = h
@@ -134,8 +149,6 @@ def merged(runs: list[Iterator[tuple[bytes, int]]]) -> Iterator[tuple[bytes, int
         known[a] = h
         return b, a
 
-    for i in range(k):
-        advance(i)
     losers, level = [0] * k, list(range(k))
     node = k
     while len(level) > 1:
@@ -146,10 +159,14 @@ def merged(runs: list[Iterator[tuple[bytes, int]]]) -> Iterator[tuple[bytes, int
     winner = level[0]
     while text[winner] is not None:
         yield text[winner], known[winner], winner
-        advance(winner)
+        text[winner], known[winner] = next(runs[winner], (None, -1))
         at = (winner + k) // 2
         while at:
-            winner, losers[at] = play(winner, losers[at])
+            other = losers[at]
+            if known[other] > known[winner]:
+                winner, losers[at] = other, winner
+            elif known[other] == known[winner]:
+                winner, losers[at] = play(winner, other)
             at //= 2
 
 
@@ -364,16 +381,16 @@ def repeated_places(docs: DataFrame, window: int) -> DataFrame:
     """(id, mark, at, n): windows that a document with a smaller id has too."""
     gram = min(GRAM, window)
 
-    def tokens(raw: np.ndarray) -> np.ndarray:
-        # Bytes become well-mixed tokens by one multiplication.
-        return (raw.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-
-    def keys_of(raw: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:
-        return window_keys(tokens(raw), window, min(gram, window))
+    def keys_of(raw: np.ndarray, gram: int) -> np.ndarray:
+        """The least hash among the grams of each window."""
+        return sliding(byte_grams(raw, gram), window - gram + 1, np.minimum)
 
     def grams(text: str) -> np.ndarray:
         raw = np.frombuffer(text.encode(), np.uint8)
-        return np.unique(keys_of(raw, GRAM)[1]) if len(raw) >= window else np.zeros(0, np.uint64)
+        if len(raw) < window:
+            return np.zeros(0, np.uint64)
+        keys = keys_of(raw, gram)
+        return np.unique(keys[np.concatenate([[True], keys[1:] != keys[:-1]])])
 
     def joined_keys(pieces: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
         """All pieces as one string, where each begins, and the places and keys
@@ -387,7 +404,7 @@ def repeated_places(docs: DataFrame, window: int) -> DataFrame:
         inside[begins] += 1
         inside[ends - window + 1] -= 1
         at = np.flatnonzero(np.cumsum(inside[:len(raw) - window + 1], dtype=np.int8))
-        return raw, begins, at, keys_of(np.frombuffer(raw, np.uint8), LONG_GRAM)[0][at]
+        return raw, begins, at, keys_of(np.frombuffer(raw, np.uint8), min(LONG_GRAM, window))[at]
 
     def long_grams(pieces: pa.Array) -> Iterator[np.ndarray]:
         if len(pieces):
@@ -411,7 +428,7 @@ def repeated_places(docs: DataFrame, window: int) -> DataFrame:
             raw = (text.as_py() or "").encode()
             if len(raw) < window:
                 continue
-            keys = keys_of(np.frombuffer(raw, np.uint8), GRAM)[0]
+            keys = keys_of(np.frombuffer(raw, np.uint8), gram)
             edge = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1])
             likely = shared.value.repeated(keys[edge])
             begins = np.concatenate([[True], (likely[1:] != likely[:-1]) | (keys[edge[1:]] % np.uint64(SPACING) == 0)])
@@ -440,9 +457,11 @@ def repeated_places(docs: DataFrame, window: int) -> DataFrame:
         at = at[alike.value.repeated(keys)]
         if not len(at):
             return
-        grams = gram_hashes(tokens(np.frombuffer(raw, np.uint8)), gram)
-        anchor = sliding(np.arange(len(grams)), window - gram + 1, lambda a, b: np.where(grams[b] < grams[a], b, a))[at]
+        # The place within the piece in the lowest bits decides between equal grams.
+        inside = (np.arange(len(raw)) - np.repeat(begins, np.diff(np.append(begins, len(raw))))).astype(np.uint64)
+        places = byte_grams(np.frombuffer(raw, np.uint8), gram) & ~LOW | inside[:len(raw) - gram + 1]
         piece = np.searchsorted(begins, at, "right") - 1
+        anchor = begins[piece] + (sliding(places, window - gram + 1, np.minimum)[at] & LOW).astype(np.int64)
         new = np.flatnonzero(np.concatenate([[True], (np.diff(at) > 1) | (np.diff(anchor) != 0) | (np.diff(piece) != 0)]))
         sizes = np.diff(np.append(new, len(at)))
         ids, marks, ats, others = (batch.column(c).to_pylist() for c in ("id", "mark", "at", "others"))
