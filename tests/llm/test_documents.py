@@ -183,6 +183,25 @@ def test_loser_tree_merges_sorted_runs():
     assert all(suffixes.common_prefix(a[0], b[0]) == b[1] for a, b in zip(got, got[1:]))
 
 
+def test_one_suffix_settles_all_windows_around_its_anchor():
+    rng = random.Random(3)
+    window, gram = 8, 3
+    texts = [bytes(rng.choices(b"ab", k=40)) for _ in range(12)]
+    rows = []
+    for i, raw in enumerate(texts):
+        anchors = [min(range(a, a + window - gram + 1), key=lambda j: raw[j:j + gram]) for a in range(len(raw) - window + 1)]
+        for anchor in sorted(set(anchors)):
+            a, n = anchors.index(anchor), anchors.count(anchor)
+            rows.append((suffixes.turned(raw, a, anchor, a + n + window - 1), (i, 0, a, n)))
+    rows.sort()
+    turned = [t for t, _ in rows]
+    prefix = np.array([0, *map(suffixes.common_prefix, turned, turned[1:])])
+    found = suffixes.windows_of_smaller(turned, prefix, np.array([p for _, p in rows], suffixes.PLACE), window, gram)
+    got = sorted((i, at + k) for i, _, at, n in found.tolist() for k in range(n))
+    want = [(i, a) for i, raw in enumerate(texts) for a in range(len(raw) - window + 1) if any(raw[a:a + window] in t for t in texts[:i])]
+    assert got == want and 0 < len(want)
+
+
 def test_packing_round_trip(docs, texts):
     from tokenizers import Tokenizer
 
